@@ -6,14 +6,17 @@ report branches from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..operators import anomalies as N
 from ..operators import budgets as B
+from ..operators import exports as X
 from ..operators import ledger as L
 from ..operators import series as S
 from ..operators import totals as T
-from ..session import prepare
+from ..session import fresh_folder, prepare
 from ..sources.tables import load
 
 #: Report parameters: the clock, the query range, the analysis window and the saved search.
@@ -200,3 +203,60 @@ def health_score(spark, tables_dir):
     status = B.period_status(expenses, limits, AS_OF)
     filled = S.fill_date_gaps(T.daily_totals(expenses))
     return B.health_score(users, history, expenses, status, filled)
+
+
+# --- exports and the dashboard -----------------------------------------------------------------
+
+def _health_parts(spark, tables_dir):
+    """The cleaned ledger (persisted once) and the health score, for jobs that need both."""
+    history, users, limits = _budget_inputs(spark, tables_dir)
+    ledger = L.ledger_rows(history).persist(StorageLevel.MEMORY_AND_DISK)
+    expenses = L.expenses_only(ledger)
+    daily = T.daily_totals(expenses)
+    status = B.period_status(expenses, limits, AS_OF)
+    health = B.health_score(users, history, expenses, status, S.fill_date_gaps(daily))
+    return ledger, expenses, daily, health
+
+
+def export_ledger_csv(spark, tables_dir):
+    """Writes every user's ledger as CSV (newest first) and returns the exported rows."""
+    rows = X.export_rows(_ledger(spark, tables_dir))
+    path = fresh_folder(spark, "export-ledger")
+    X.write_ledger_csv(rows, path)
+    return rows
+
+
+def export_summary_csv(spark, tables_dir):
+    ledger, _, _, health = _health_parts(spark, tables_dir)
+    counts = ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_transactions"))
+    summary = X.summary_metrics(T.ledger_kpis(ledger), counts, health)
+    X.write_summary_csv(summary, fresh_folder(spark, "export-summary"))
+    return summary
+
+
+def export_snapshot_json(spark, tables_dir):
+    ledger, _, _, health = _health_parts(spark, tables_dir)
+    snap = X.snapshot(T.spending_summary(ledger), health)
+    X.write_snapshot_json(snap, fresh_folder(spark, "export-snapshot"))
+    return snap
+
+
+def dashboard_report(spark, tables_dir):
+    """All dashboard figures per user in one row; the cleaned ledger is persisted once and every figure branches from it."""
+    ledger, expenses, daily, health = _health_parts(spark, tables_dir)
+    users = ledger.select("user_id").distinct()
+    kpis = T.ledger_kpis(ledger)
+    avg = S.average_daily_spend(daily, users)
+    fc = S.forecast_spend(daily).groupBy("user_id").agg(F.sum("predicted_amount").alias("forecast_7d"))
+    anomalies = N.anomaly_counts(expenses).select("user_id", F.col("total").alias("anomalies"))
+    cats = T.category_totals(ledger)
+    top = (cats.withColumn("_rk", F.row_number().over(
+        Window.partitionBy("user_id").orderBy(F.col("amount").desc(), F.col("category").asc())))
+           .filter(F.col("_rk") == 1).select("user_id", F.col("category").alias("top_category")))
+    out = (kpis.join(health.select("user_id", "score", "label"), "user_id", "left")
+           .join(avg, "user_id", "left").join(fc, "user_id", "left").join(anomalies, "user_id", "left")
+           .join(top, "user_id", "left"))
+    return out.select("user_id", "expenses", "income", "net", "mean_amount", "score", "label",
+                      F.coalesce("avg_daily", F.lit(0.0)).alias("avg_daily"),
+                      F.coalesce("forecast_7d", F.lit(0.0)).alias("forecast_7d"),
+                      F.coalesce("anomalies", F.lit(0)).cast("bigint").alias("anomalies"), "top_category")
