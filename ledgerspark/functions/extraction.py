@@ -61,18 +61,22 @@ def has_income_word(lowered: Column) -> Column:
     return F.arrays_overlap(tokens(lowered), _word_array(rules.INCOME_WORDS))
 
 
+def _marker_number(text: Column, pattern: str) -> Column:
+    """The number inside the first match of ``pattern``: one scan of the text, then a short match."""
+    match = F.regexp_extract(text, pattern, 0)
+    return F.nullif(F.regexp_extract(match, rules.NUMBER, 0), F.lit(""))
+
+
 def primary_amount(text: Column) -> Column:
     """Amount by the primary preference: lower-case marker pass first, then any marker on either side."""
-    first = F.coalesce(F.nullif(_extract(text, rules.AMOUNT_LOWER_MARKER, 1), F.lit("")),
-                       F.nullif(_extract(text, rules.AMOUNT_LOWER_MARKER, 2), F.lit("")))
-    second = F.coalesce(F.nullif(_extract(text, rules.AMOUNT_ANY_MARKER, 1), F.lit("")),
-                        F.nullif(_extract(text, rules.AMOUNT_ANY_MARKER, 2), F.lit("")))
+    first = _marker_number(text, rules.AMOUNT_LOWER_MARKER)
+    second = _marker_number(text, rules.AMOUNT_ANY_MARKER)
     return _to_amount(F.coalesce(first, second))
 
 
 def strict_amount(text: Column) -> Column:
     """Leftmost number after a marker (any case); else the primary amount."""
-    after = F.nullif(_extract(text, rules.AMOUNT_AFTER_MARKER, 1), F.lit(""))
+    after = _marker_number(text, rules.AMOUNT_AFTER_MARKER)
     return F.when(after.isNotNull(), _to_amount(after)).otherwise(primary_amount(text))
 
 
@@ -159,14 +163,48 @@ def fallback_merchant(text: Column) -> Column:
 
 # --- categories ------------------------------------------------------------------------------
 
-def _keyword_pattern(words: list[str]) -> str:
-    return r"(?U)\b(?:" + "|".join(re.escape(w).replace("\\ ", " ") for w in words) + r")\b"
+#: A word as ``\\b`` delimits it: a run of letters, digits and underscores.
+WORD = r"[\p{L}\p{Nd}_]+"
+
+
+def _phrase_pattern(phrase: str) -> str:
+    return r"\b" + re.escape(phrase).replace("\\ ", " ") + r"\b"
+
+
+def keyword_category_expr(lowered: Column, words: Column) -> Column:
+    """Category from the lower-cased text and its words (``regexp_extract_all(lowered, WORD)``).
+
+    A one-word keyword occurs as a whole word exactly when it equals one of the words, so those are
+    an array overlap; only the few multi-word keywords need a pattern, tried after a substring test.
+    """
+    personal = ((F.arrays_overlap(words, _word_array(["mr", "mrs", "shri", "smt"]))
+                 & lowered.rlike(rules.PERSONAL_PATTERNS[0]))
+                | (lowered.contains("upi:") & lowered.rlike(rules.PERSONAL_PATTERNS[1])))
+    expr = F.when(personal, F.lit("Personal"))
+    for category, keywords in rules.CATEGORY_KEYWORDS.items():
+        single = [k for k in keywords if " " not in k]
+        cond = F.arrays_overlap(words, _word_array(single))
+        for phrase in (k for k in keywords if " " in k):
+            cond = cond | (lowered.contains(phrase) & lowered.rlike(_phrase_pattern(phrase)))
+        expr = expr.when(cond, F.lit(category))
+    return expr.otherwise(F.lit(rules.DEFAULT_CATEGORY))
+
+
+def with_keyword_category(df, text: str, out: str = "category", when: Column | None = None):
+    """Adds ``out``: the keyword category of column ``text`` (rows where ``when`` is false get NULL).
+
+    The words are computed in their own projection, once per row, before the ordered rules use them.
+    """
+    lowered = F.lower(F.coalesce(F.col(text), F.lit("")))
+    staged = df.withColumn("_kw_lower", lowered).withColumn(
+        "_kw_words", F.regexp_extract_all(F.col("_kw_lower"), F.lit(WORD), 0))
+    category = keyword_category_expr(F.col("_kw_lower"), F.col("_kw_words"))
+    if when is not None:
+        category = F.when(when, category)
+    return staged.withColumn(out, category).drop("_kw_lower", "_kw_words")
 
 
 def keyword_category(text: Column) -> Column:
-    """Category by ordered rules: Personal patterns, then the first category with a whole-word keyword."""
+    """Category of one text column by the ordered rules (prefer ``with_keyword_category`` in jobs)."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    expr = F.when(_matches_any(lowered, rules.PERSONAL_PATTERNS), F.lit("Personal"))
-    for category, words in rules.CATEGORY_KEYWORDS.items():
-        expr = expr.when(lowered.rlike(_keyword_pattern(words)), F.lit(category))
-    return expr.otherwise(F.lit(rules.DEFAULT_CATEGORY))
+    return keyword_category_expr(lowered, F.regexp_extract_all(lowered, F.lit(WORD), 0))

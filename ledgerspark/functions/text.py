@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Any Unicode whitespace, plus the ASCII separators (0x1C-0x1F) that Python's ``str.strip`` also removes.
-WS = r"[\s\x1c-\x1f]"
-_EDGES = r"(?U)^" + WS + r"+|" + WS + r"+$"
+from .rules import WS
+
+#: Leading or trailing whitespace (any Unicode space, plus the separators 0x1C-0x1F).
+_EDGES = r"^" + WS + r"+|" + WS + r"+$"
 
 
 def strip_text(col: Column) -> Column:
@@ -22,12 +23,12 @@ def strip_or_null(col: Column) -> Column:
 
 def tokens(lowered: Column) -> Column:
     """Whitespace-separated tokens of an already stripped text."""
-    return F.split(lowered, r"(?U)" + WS + "+")
+    return F.split(lowered, WS + "+")
 
 
 def collapse_spaces(col: Column) -> Column:
     """Every whitespace run replaced by one space."""
-    return F.regexp_replace(col, r"(?U)" + WS + "+", " ")
+    return F.regexp_replace(col, WS + "+", " ")
 
 
 def title_words(col: Column) -> Column:

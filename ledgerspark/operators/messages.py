@@ -110,7 +110,7 @@ def fallback_merchants(df: DataFrame) -> DataFrame:
 
 
 def categorize_keywords(df: DataFrame, text: str = "text", out: str = "category") -> DataFrame:
-    return df.withColumn(out, X.keyword_category(F.col(text)))
+    return X.with_keyword_category(df, text, out)
 
 
 # --- whole records ---------------------------------------------------------------------------
@@ -164,6 +164,8 @@ def classify_messages(df: DataFrame, message_time: str = "ts", strict: bool = Fa
     category_text = F.when(F.col("path") == "primary",
                            F.concat(F.coalesce(F.col("_raw_merchant"), F.lit("")), F.lit(" "), text)
                            ).otherwise(text)
+    staged = staged.withColumn("_cat_text", category_text)
+    staged = X.with_keyword_category(staged, "_cat_text", "category", when=F.col("path").isNotNull())
     out = staged.withColumns({
         "amount": F.when(F.col("path") == "primary", F.col("_p_amount"))
                    .when(F.col("path") == "fallback", X.fallback_amount(text)),
@@ -171,9 +173,9 @@ def classify_messages(df: DataFrame, message_time: str = "ts", strict: bool = Fa
                            F.coalesce(F.nullif(F.col("_raw_merchant"), F.lit("")), F.col("_sender"))),
         "date": F.when(F.col("path") == "primary", X.transaction_date(text, ts))
                  .when(F.col("path") == "fallback", ts),
-        "category": F.when(F.col("path").isNotNull(), X.keyword_category(category_text)),
     })
-    return out.drop("_p_amount", "_p_ok", "_f_ok", "_raw_merchant", "lowered").withColumn("sender", F.col("_sender")).drop("_sender")
+    return (out.drop("_p_amount", "_p_ok", "_f_ok", "_raw_merchant", "_cat_text", "lowered")
+            .withColumn("sender", F.col("_sender")).drop("_sender"))
 
 
 def records_only(classified: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.extraction import keyword_category
 from ..operators import messages as M
 from ..session import prepare
 from ..sources.tables import load
@@ -107,4 +106,4 @@ def parse_outcome_counts(spark, tables_dir):
 
 def categorize_keywords(spark, tables_dir):
     labelled = load(prepare(spark), tables_dir, "labelled_messages")
-    return labelled.select("example_id", keyword_category(F.col("text")).alias("category"))
+    return M.categorize_keywords(labelled.select("example_id", "text")).select("example_id", "category")
