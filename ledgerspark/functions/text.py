@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from .rules import WS
 
-#: Leading or trailing whitespace (any Unicode space, plus the separators 0x1C-0x1F).
-_EDGES = r"^" + WS + r"+|" + WS + r"+$"
+#: Characters removed from both ends of a text: ASCII whitespace, the separators 0x1C-0x1F and the
+#: Unicode spaces, the set Python's ``str.strip`` removes.
+STRIP_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_text(col: Column) -> Column:
     """Leading and trailing whitespace removed (any Unicode space, tab, newline); NULL becomes ``''``."""
-    return F.regexp_replace(F.coalesce(col, F.lit("")), _EDGES, "")
+    return F.btrim(F.coalesce(col, F.lit("")), F.lit(STRIP_CHARS))
 
 
 def strip_or_null(col: Column) -> Column:
     """As ``strip_text`` but NULL stays NULL."""
-    return F.regexp_replace(col, _EDGES, "")
+    return F.btrim(col, F.lit(STRIP_CHARS))
 
 
 def tokens(lowered: Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import strip_or_null
+
 #: Epoch values above this are milliseconds, others seconds.
 MILLIS_THRESHOLD = 10**10
 #: Largest epoch millisecond value accepted (end of year 9999); larger values are unreadable.
@@ -25,7 +27,7 @@ def _ts(text: Column, fmt: str) -> Column:
 
 def epoch_text(text: Column) -> Column:
     """All-digit text as an epoch: above 10^10 milliseconds, else seconds. Each value decides its own unit."""
-    digits = F.regexp_replace(text, r"^\s+|\s+$", "")
+    digits = strip_or_null(text)
     as_num = F.when(digits.rlike(r"^[0-9]{1,18}$"), digits.try_cast("bigint"))
     millis = F.when(as_num > MILLIS_THRESHOLD, as_num).otherwise(as_num * 1000)
     return F.when(millis <= MAX_EPOCH_MILLIS, F.timestamp_millis(millis))
@@ -33,7 +35,7 @@ def epoch_text(text: Column) -> Column:
 
 def readable_phone_date(text: Column, zone: str = PHONE_ZONE) -> Column:
     """``Mar 2, 2025 8:31:11 PM`` in the phone's zone, as a UTC timestamp. English months, any case."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = strip_or_null(text)
     return _ts(F.concat(trimmed, F.lit(" " + zone)), READABLE_FORMAT + " XXX")
 
 
@@ -44,7 +46,7 @@ def backup_message_time(date_text: Column, readable_text: Column) -> Column:
 
 def iso_text(text: Column) -> Column:
     """ISO-8601 text; an offset or ``Z`` is honoured, none means UTC. Fractional seconds allowed."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = strip_or_null(text)
     return F.coalesce(
         _ts(t, "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"),
         _ts(t, "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"),
@@ -57,7 +59,7 @@ def iso_text(text: Column) -> Column:
 
 def ledger_date(text: Column) -> Column:
     """Stored ledger date: ``YYYY-MM-DD HH:MM:SS`` as UTC, or ISO with an offset converted to UTC."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = strip_or_null(text)
     return F.coalesce(
         _ts(t, "yyyy-MM-dd HH:mm:ss"),
         _ts(t, "yyyy-MM-dd'T'HH:mm:ssXXX"),
@@ -67,7 +69,7 @@ def ledger_date(text: Column) -> Column:
 
 def payload_time(text: Column) -> Column:
     """Time of a pushed message: epoch digits (seconds or milliseconds) or ISO text."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = strip_or_null(text)
     return F.when(t.rlike(r"^[0-9]+$"), epoch_text(t)).otherwise(iso_text(t))
 
 
@@ -76,7 +78,7 @@ def export_cell_time(text: Column) -> Column:
 
     Zone-less text is UTC, including the readable form here, since an export carries no zone.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = strip_or_null(text)
     return (F.when(t.rlike(r"^[0-9]+$"), epoch_text(t))
             .otherwise(F.coalesce(
                 iso_text(t),
