@@ -37,10 +37,12 @@ def title_words(col: Column) -> Column:
     """Title case as Python's ``str.title`` gives it for ASCII names.
 
     Each run of letters gets an upper-case first letter and lower-case rest, so ``h&m store``
-    becomes ``H&M Store`` and ``o'brien`` becomes ``O'Brien`` (``initcap`` would give ``H&m``).
+    becomes ``H&M Store`` and ``o'brien`` becomes ``O'Brien`` (``initcap`` alone would give ``H&m``,
+    as it only starts words after spaces). Original spaces are set aside as U+0001, a space is put
+    after every non-letter so that each letter run starts a word for ``initcap``, and both steps
+    are undone afterwards. Built-in functions only, so the projection keeps whole-stage codegen.
     """
-    pieces = F.regexp_extract_all(col, F.lit(r"([A-Za-z]+|[^A-Za-z]+)"), 1)
-    cased = F.transform(pieces, lambda p: F.when(
-        p.rlike(r"^[A-Za-z]"), F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 20)))
-    ).otherwise(p))
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    protected = F.replace(col, F.lit(" "), F.lit("\u0001"))
+    spaced = F.regexp_replace(protected, "([^A-Za-z])", "$1 ")
+    cased = F.replace(F.initcap(spaced), F.lit(" "), F.lit(""))
+    return F.replace(cased, F.lit("\u0001"), F.lit(" "))
