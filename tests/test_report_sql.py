@@ -40,7 +40,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, duck, data_dir, name):
+def test_matches_sql_statement(spark, duck, data_dir, name):
     got = JOBS[name](spark, str(data_dir / "sf0.01")).toPandas()
     want = duck.execute((SQL_DIR / f"{name}.sql").read_text()).df()
     cols = list(got.columns)
