@@ -30,9 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 REGISTERS = 128
 BAND = 4
-#: Ratio of neighbouring register limits, and the register of a minimum of 1.
-BASE = 1.1
-ORIGIN = 27
+#: Ratio of neighbouring register limits, and the register of a minimum of 1. Registers take 16 bits; with
+#: wider steps unrelated sets would agree in a band by chance, and their pairs grow as the square of the input.
+BASE = 1.001
+ORIGIN = 2800
 #: The table that counts how common shingles are has 2 ** COUNT_BITS places (8 MB).
 COUNT_BITS = 20
 
@@ -40,13 +41,13 @@ COUNT_BITS = 20
 def registers(shingles: np.ndarray) -> np.ndarray:
     """The registers of a non-empty set; those of a union are the larger of both registers."""
     factors = (words.weights(REGISTERS) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    found = np.zeros(REGISTERS, np.uint8)
+    found = np.zeros(REGISTERS, np.uint16)
     for k in range(0, len(shingles), 2048):
         low = (shingles[k:k + 2048] >> np.uint64(32)).astype(np.uint32)
         least = (low[:, None] * factors).min(axis=0)
         waits = -np.log1p(-(least + 0.5) / 2.0**32)
-        part = np.clip(np.floor(1 + ORIGIN - np.log(waits) / np.log(BASE)), 0, 255)
-        found = np.maximum(found, part.astype(np.uint8))
+        part = np.clip(np.floor(1 + ORIGIN - np.log(waits) / np.log(BASE)), 0, 65535)
+        found = np.maximum(found, part.astype(np.uint16))
     return found
 
 
@@ -70,7 +71,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _bands(sketches: DataFrame) -> DataFrame:
-    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * BAND + 1, BAND))
+    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", 2 * k * BAND + 1, 2 * BAND))
                       for k in range(REGISTERS // BAND)])
     return sketches.select("doc_id", F.explode(bands).alias("band"))
 
@@ -96,7 +97,7 @@ def plausible(higher: np.ndarray, lower: np.ndarray, size_a: np.ndarray, size_b:
 
 def _rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS)
                 for c in ("registers_a", "registers_b"))
         keep = plausible((a > b).sum(axis=1), (a < b).sum(axis=1), batch["size_a"].to_numpy(), batch["size_b"].to_numpy())
         yield batch.select(["a", "b"]).filter(pa.array(keep))
