@@ -124,10 +124,9 @@ def fit(x: Inputs, labels: np.ndarray, seed: int = 0) -> FactorisationMachine:
             own = part.value[:, None]
             vectors = np.repeat(sums, np.diff(part.bounds), axis=0) - table[part.index, 1:] * own
             step = np.concatenate([own, own * vectors], axis=1) * error[:, None]
-            used, which = np.unique(part.index, return_inverse=True)
-            slope = np.zeros((len(used), 1 + FACTORS), np.float32)
-            np.add.at(slope, which, step)
-            slope = slope / len(rows) + DECAY * table[used]
+            by_input = np.argsort(part.index, kind="stable")
+            used, first = np.unique(part.index[by_input], return_index=True)
+            slope = np.add.reduceat(step[by_input], first, axis=0) / len(rows) + DECAY * table[used]
             seen[used] += slope ** 2
             table[used] -= RATE * slope / np.sqrt(seen[used])
     return model

@@ -54,39 +54,44 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 def repeated_spans(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word positions where a maximal repeated substring of a row starts, and the length of the longest there."""
     at, keys = words.windows(hashes, bounds, SEED_WORDS)
-    n = len(hashes)
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    keys = _in_rows(keys, rows[at])
-    again = _repeated(keys)
-    suffixes, keys = at[again], keys[again]
+    n, rows = len(hashes), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    suffixes = at[_repeated(_in_rows(keys, rows[at]))]
     if len(suffixes) == 0:
         return suffixes, suffixes
-    # ranks[k][i]: class of the first SEED_WORDS * 2 ** k words from position i; 0 where they occur once or cross a row.
-    ranks, size, live = [], SEED_WORDS, np.arange(len(suffixes))
-    order_keys = []
-    while len(live):
-        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        rank = np.zeros(n + 1, np.int64)
-        rank[suffixes[live]] = which + 1
+    ends = bounds[rows + 1]
+
+    # Ranks by the first SEED_WORDS words, for the suffixes and for what follows those words. Equal ones share a rank.
+    places = np.union1d(suffixes, suffixes[suffixes + SEED_WORDS < ends[suffixes]] + SEED_WORDS)
+    columns = [rows[places]]
+    for k in range(SEED_WORDS):
+        inside = places + k < ends[places]
+        columns.append(np.where(inside, hashes[np.minimum(places + k, n - 1)], np.uint64(0)))
+    order = np.lexsort(columns[::-1])
+    opens = np.concatenate([[True], np.any([c[order[1:]] != c[order[:-1]] for c in columns], axis=0)])
+    rank = np.zeros(n + 1, np.int64)
+    rank[places[order]] = np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0)) + 1
+    ranks, size, live = [rank], SEED_WORDS, suffixes
+    while True:
+        live = live[_repeated(rank[live])]
+        if len(live) == 0:
+            break
+        after = np.where(live + size < ends[live], rank[np.minimum(live + size, n)], 0)
+        order = np.lexsort([after, rank[live]])
+        live, old, after = live[order], rank[live[order]], after[order]
+        first = np.concatenate([[True], old[1:] != old[:-1]])
+        opens = first | np.concatenate([[True], after[1:] != after[:-1]])
+        index = np.arange(len(live))
+        rank = rank.copy()
+        rank[live] = old + np.maximum.accumulate(np.where(opens, index, 0)) - np.maximum.accumulate(np.where(first, index, 0))
         ranks.append(rank)
-        column = np.zeros(len(suffixes), np.int64)
-        column[live] = which + 1
-        order_keys.append(column)
-        keep = counts[which] > 1
-        live, which = live[keep], which[keep]
-        follow = np.minimum(suffixes[live] + size, n)
-        # A suffix whose continuation occurs once gets a class of its own.
-        after = np.where(rank[follow] > 0, rank[follow], n + 1 + suffixes[live])
-        keys = which.astype(np.int64) * (2 * n + 2) + after
         size *= 2
-    order = np.lexsort(order_keys[::-1])
+    order = np.argsort(rank[suffixes])
     left, right = suffixes[order[:-1]], suffixes[order[1:]]
     common = np.zeros(len(left), np.int64)
     for k in range(len(ranks) - 1, -1, -1):
         i, j = np.minimum(left + common, n), np.minimum(right + common, n)
         same = (ranks[k][i] == ranks[k][j]) & (ranks[k][i] > 0)
         common += np.where(same, SEED_WORDS << k, 0)
-    ends = bounds[rows + 1]
     going = common > 0
     for _ in range(SEED_WORDS - 1):
         i, j = left + common, right + common
