@@ -54,12 +54,12 @@ def stratified_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed:
     return ranked.select("example_id", "category", F.when(is_test, "test").otherwise("train").alias("split"))
 
 
-def category_pipeline(n_train: int, max_iter: int = 1000, vocab_size: int = 1 << 18, reg_param: float = 1e-3,
+def category_pipeline(max_iter: int = 1000, reg_param: float = 1e-3,
                       tol: float = 1e-4) -> Pipeline:
     """Lower-cased word unigrams and bigrams, TF-IDF (L2-normalised), multinomial logistic regression.
 
-    Terms seen in a single training text are dropped (``minDF=2``). The L2 strength ``reg_param``
-    keeps the fit to a few hundred iterations; ``n_train`` is accepted for callers that scale it.
+    Every term of the training texts is in the vocabulary. The L2 strength ``reg_param`` keeps the
+    fit to a few hundred iterations.
     """
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
@@ -67,7 +67,7 @@ def category_pipeline(n_train: int, max_iter: int = 1000, vocab_size: int = 1 <<
                        toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_bigrams"),
         SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__"),
-        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size, minDF=2.0),
+        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=2**31 - 1, minDF=1.0),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="features", p=2.0),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, family="multinomial",
@@ -83,8 +83,7 @@ def _with_labels(model: PipelineModel) -> PipelineModel:
 
 def train_category_model(train: DataFrame, path: str | None = None) -> PipelineModel:
     """Fits the pipeline on ``train`` (``text``, ``category``); saves it with its label mapping when ``path`` is given."""
-    n_train = train.count()
-    model = _with_labels(category_pipeline(n_train).fit(train))
+    model = _with_labels(category_pipeline().fit(train))
     if path:
         model.write().overwrite().save(path)
     return model

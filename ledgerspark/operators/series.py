@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.rounding import round_half_up
 
 
-def _user_join(left: DataFrame, right: DataFrame, how: str, extra: list[str] | None = None) -> DataFrame:
+def join_users(left: DataFrame, right: DataFrame, how: str, extra: list[str] | None = None) -> DataFrame:
     """Join on ``user_id`` (and ``extra``) treating a NULL user as a key of its own."""
     keys = ["user_id"] + (extra or [])
     r = right.select(*[F.col(k).alias("_r_" + k) for k in keys],
@@ -36,7 +36,7 @@ def fill_date_gaps(daily: DataFrame) -> DataFrame:
     """Every day from each user's first to last expense day; days without spending are 0."""
     bounds = daily.groupBy("user_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = bounds.select("user_id", F.explode(F.sequence("first", "last")).alias("day"))
-    filled = _user_join(calendar, daily, "left", ["day"])
+    filled = join_users(calendar, daily, "left", ["day"])
     return filled.select("user_id", "day", F.coalesce("amount", F.lit(0.0)).alias("amount"))
 
 
@@ -79,7 +79,7 @@ def average_daily_spend(daily: DataFrame, users: DataFrame, window: int = 14) ->
     ``users`` lists every user that gets a row (one column ``user_id``)."""
     sums = trend_sums(daily, window, 1)
     avg = sums.select("user_id", _wma(sums).alias("avg_daily"))
-    return (_user_join(users, avg, "left")
+    return (join_users(users, avg, "left")
             .select("user_id", F.coalesce("avg_daily", F.lit(0.0)).alias("avg_daily")))
 
 

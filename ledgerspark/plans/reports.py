@@ -253,9 +253,9 @@ def dashboard_report(spark, tables_dir):
     top = (cats.withColumn("_rk", F.row_number().over(
         Window.partitionBy("user_id").orderBy(F.col("amount").desc(), F.col("category").asc())))
            .filter(F.col("_rk") == 1).select("user_id", F.col("category").alias("top_category")))
-    out = (kpis.join(health.select("user_id", "score", "label"), "user_id", "left")
-           .join(avg, "user_id", "left").join(fc, "user_id", "left").join(anomalies, "user_id", "left")
-           .join(top, "user_id", "left"))
+    out = kpis
+    for figures in (health.select("user_id", "score", "label"), avg, fc, anomalies, top):
+        out = S.join_users(out, figures, "left")
     return out.select("user_id", "expenses", "income", "net", "mean_amount", "score", "label",
                       F.coalesce("avg_daily", F.lit(0.0)).alias("avg_daily"),
                       F.coalesce("forecast_7d", F.lit(0.0)).alias("forecast_7d"),

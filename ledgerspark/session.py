@@ -39,9 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be storage every executor can reach; jobs write models, ledger
     snapshots and stream checkpoints below it. It is read from the session, and only set
-    here (to a folder under /tmp) when the session has none, as in local tests.
+    here (to a folder under /tmp) when a local session has none, as in tests.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not root:
         root = f"/tmp/ledgerspark-checkpoints-{uuid.uuid4().hex[:8]}"
         spark.conf.set("spark.checkpoint.dir", root)

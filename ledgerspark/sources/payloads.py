@@ -20,7 +20,8 @@ def payload_map(content_type: Column, payload: Column) -> Column:
     JSON when the content type names ``application/json``; otherwise form encoding, where ``+`` is a
     space and percent escapes are decoded. Requires ``spark.sql.mapKeyDedupPolicy=LAST_WIN``.
     """
-    as_json = F.from_json(payload, "map<string,string>")
+    # The JSON reader keeps repeated keys side by side; building the map anew applies the policy to them.
+    as_json = F.map_from_entries(F.map_entries(F.from_json(payload, "map<string,string>")))
     def pair(kv: Column) -> Column:
         eq = F.instr(kv, "=")
         value = F.when(eq > 0, F.substring(kv, eq + 1, F.length(kv))).otherwise(F.lit(""))
