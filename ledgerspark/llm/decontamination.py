@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
-from ledgerspark.llm.tables import map_batches, stored
+from ledgerspark.llm.tables import map_batches, split_by_ids, stored, without_ids
 
 GRAM_WORDS = 3
 #: Share of an item's grams, rarest first, that are its seeds.
@@ -124,11 +124,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where(F.col("rank") <= F.ceil(F.col("grams") * SEED_SHARE)).select("item_id", "gram", "grams"))
     pairs = stored(hits.join(seeds, "gram").groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.first("grams").alias("grams"))
                    .where("n >= least(2, grams)").select("doc_id", "item_id"), "candidates")
-    texts = docs.join(pairs, "doc_id").join(items.withColumnRenamed("text", "item_text"), "item_id")
+    texts = split_by_ids(docs, pairs)[0].join(pairs, "doc_id").join(items.withColumnRenamed("text", "item_text"), "item_id")
     return map_batches(texts.select("doc_id", "text", "item_id", "item_text"), _align_pairs,
                        "doc_id long, item_id long, score double, start long, end long").where(F.col("score") >= MIN_SCORE)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs, stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks"))

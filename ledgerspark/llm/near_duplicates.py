@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.tables import map_batches, stored
+from ledgerspark.llm.tables import map_batches, split_by_ids, stored, without_ids
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -211,8 +211,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     bands = _bands(firsts)
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     stars = stored(bands.join(hubs, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct(), "stars")
-    ids = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    ids = stored(stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    texts = stored(split_by_ids(docs, ids)[0].join(ids, "doc_id", "left_semi"), "candidate-texts")
     links = _links(_plausible_pairs(stars, firsts), texts)
     groups = connected_components(links)
 
@@ -230,5 +230,4 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose document is the first of its group."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return without_ids(docs, stored(near_duplicate_groups(docs).where("not kept").select("doc_id"), "duplicates"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import stored
+from ledgerspark.llm.tables import split_by_ids, stored
 
 #: Each kind of span in the order in which spans that start together are listed. Group 1 is the secret itself.
 PATTERNS = {
@@ -75,9 +75,11 @@ def mask_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     spans = (find_secrets(docs, owner, repository).select("doc_id", F.inline("spans"))
              .withColumn("from", F.coalesce(F.max("end").over(
                  Window.partitionBy("doc_id").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    keeps = spans.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.when(F.expr("start >= from"), F.struct("from", "start")))).alias("_keeps"), F.max("end").alias("_rest"))
+    keeps = stored(spans.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.expr("start >= from"), F.struct("from", "start")))).alias("_keeps"),
+        F.max("end").alias("_rest")), "secret-spans")
     kept = F.transform("_keeps", lambda k: F.substring(F.col("text"), k["from"] + 1, k["start"] - k["from"]))
     masked = F.concat(F.array_join(kept, MASK), F.lit(MASK), F.expr("substring(text, _rest + 1)"))
-    return (docs.join(keeps, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_rest").isNull(), F.col("text")).otherwise(masked)).drop("_keeps", "_rest"))
+    possible, others = split_by_ids(docs, keeps)
+    text = F.when(F.col("_rest").isNull(), F.col("text")).otherwise(masked)
+    return others.union(possible.join(keeps, "doc_id", "left").withColumn("text", text).select(docs.columns))
