@@ -17,16 +17,25 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def prune_stored_dates(stored: DataFrame, first_day, last_day, column: str = "date") -> DataFrame:
-    """Keeps stored rows whose date text can fall within ``[first_day, last_day]``.
+def _day_text(day, shift: int) -> str:
+    """The day ``shift`` days later as text; before the first or after the last calendar day where there is none."""
+    try:
+        return (_as_date(day) + dt.timedelta(days=shift)).isoformat()
+    except OverflowError:
+        return "0000" if shift < 0 else "9999-99"
+
+
+def prune_stored_dates(stored: DataFrame, stretches: list[tuple], column: str = "date") -> DataFrame:
+    """Keeps stored rows whose date text can fall within one of ``stretches`` (first day, last day).
 
     The comparison is on the text, so Parquet skips row groups by their statistics; it keeps one
     day of margin on each side because a stored offset can move the UTC day. The exact bound is
     applied after parsing.
     """
-    lo = (_as_date(first_day) - dt.timedelta(days=1)).isoformat()
-    hi = (_as_date(last_day) + dt.timedelta(days=2)).isoformat()
-    return stored.filter((F.col(column) >= lo) & (F.col(column) < hi))
+    within = F.lit(False)
+    for first_day, last_day in stretches:
+        within = within | ((F.col(column) >= _day_text(first_day, -1)) & (F.col(column) < _day_text(last_day, 2)))
+    return stored.filter(within)
 
 
 def ledger_rows(ledger_history: DataFrame) -> DataFrame:
@@ -62,17 +71,33 @@ def in_days(date: Column, first_day, last_day) -> Column:
     return (date >= lo) & (date < hi)
 
 
+def with_position(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``position``: the 1-based place of each row within its user, descending by ``keys``.
+
+    Rows are only sorted within one value and day of a user. The rows before them are counted per
+    value and day first, so a very large account brings its counts together, never its rows.
+    """
+    group = F.struct(*[F.to_date("date").alias("day") if k == "date" else F.col(k) for k in keys if k != "id"])
+    # Structs compare equal when the user inside is NULL, so rows without a user keep their place.
+    rows = rows.withColumns({"_user": F.struct("user_id"), "_group": group})
+    earlier = Window.partitionBy("_user").orderBy(F.col("_group").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("_user", "_group").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_user", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy("_user", "_group").orderBy(*[F.col(k).desc() for k in keys])
+    return (rows.withColumn("_place", F.row_number().over(inside)).join(before, ["_user", "_group"])
+            .withColumn("position", (F.col("_before") + F.col("_place")).cast("int")).drop("_user", "_group", "_place", "_before"))
+
+
 def query_ledger(ledger_history: DataFrame, start, end, category: str | None = None,
                  transaction_type: str | None = None) -> DataFrame:
     """Each user's rows between two whole days (inclusive), newest first, with their 1-based position."""
-    rows = ledger_rows(prune_stored_dates(ledger_history, start, end))
+    rows = ledger_rows(prune_stored_dates(ledger_history, [(start, end)]))
     rows = rows.filter(in_days(F.col("date"), start, end))
     if category is not None:
         rows = rows.filter(F.col("category") == category)
     if transaction_type is not None:
         rows = rows.filter(F.col("transaction_type") == transaction_type)
-    w = Window.partitionBy("user_id").orderBy(F.col("date").desc(), F.col("id").desc())
-    return rows.withColumn("position", F.row_number().over(w)).select(*LEDGER_COLUMNS, "position")
+    return with_position(rows, ["date", "id"]).select(*LEDGER_COLUMNS, "position")
 
 
 def analysis_window(ledger: DataFrame, first_day, last_day, min_amount: float = 0.0,
@@ -119,7 +144,4 @@ SORT_KEYS = {"date": ["date", "id"], "amount": ["amount", "date", "id"], "catego
 
 def sort_ledger(ledger: DataFrame, by: str = "amount") -> DataFrame:
     """Position of each row within its user, descending by ``by`` (then date, then id)."""
-    keys = SORT_KEYS[by]
-    rows = ledger.filter(F.col(by).isNotNull())
-    w = Window.partitionBy("user_id").orderBy(*[F.col(k).desc() for k in keys])
-    return rows.withColumn("position", F.row_number().over(w)).select(*LEDGER_COLUMNS, "position")
+    return with_position(ledger.filter(F.col(by).isNotNull()), SORT_KEYS[by]).select(*LEDGER_COLUMNS, "position")

@@ -76,6 +76,7 @@ def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame
     ``uploads`` gives each upload's owner (``upload_id``, ``user_id``).
     """
     e = Exports(spark, export_root)
+    ledger_root = fresh_folder(spark, "ledger")
     owners = uploads.select("upload_id", "user_id")
     bound = C.bound_messages(e.records, e.bindings).join(owners, "upload_id")
     classified = M.classify_messages(bound, "ts")
@@ -83,7 +84,9 @@ def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame
                .filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
                .select("upload_id", "user_id", F.col("text").alias("original_message"), "date", "amount",
                        "transaction_type", "category", "merchant"))
-    store = T.LedgerStore(spark, fresh_folder(spark, "ledger"), load(spark, tables_dir, "ledger_history"))
+    # The months, the comparison with the store and the counts all read these rows; the rules run once.
+    records = T.write_snapshot(records, f"{ledger_root}-parsed")
+    store = T.LedgerStore(spark, ledger_root, load(spark, tables_dir, "ledger_history"))
     run_id = store.append(T.new_transactions(records, store), keep=["upload_id"])
     appended = store.appended(run_id)
     accepted = e.bindings.filter(F.col("accepted")).select("upload_id")

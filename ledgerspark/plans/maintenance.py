@@ -7,7 +7,6 @@ retried task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +28,11 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, ledger_history: Da
                     dedupe_batch: bool = False) -> dict[str, DataFrame]:
     """Parses ``messages`` (``backup_messages`` columns) and appends the new transactions to the store.
 
-    Returns the classified messages (persisted once, every count branches from them), the dated
+    Returns the classified messages (written once, every count branches from them), the dated
     records, and the rows appended by this run.
     """
-    classified = M.classify_messages(M.with_message_time(messages)).persist(StorageLevel.MEMORY_AND_DISK)
-    records = (M.records_only(classified)
+    classified = T.write_snapshot(M.classify_messages(M.with_message_time(messages)), fresh_folder(spark, "messages"))
+    records = (classified.filter(F.col("path").isNotNull())
                .select("user_id", "backup_file", F.col("text").alias("original_message"), "sender", "date",
                        "amount", "transaction_type", "category", "merchant"))
     dated = records.filter(F.col("date").isNotNull() & F.col("amount").isNotNull())

@@ -61,7 +61,7 @@ def query_ledger(spark, tables_dir):
 
 
 def analysis_window(spark, tables_dir):
-    history = L.prune_stored_dates(_history(spark, tables_dir), QUERY_START, QUERY_END)
+    history = L.prune_stored_dates(_history(spark, tables_dir), [(QUERY_START, QUERY_END)])
     return _ledger_out(L.analysis_window(L.ledger_rows(history), QUERY_START, QUERY_END, WINDOW_MIN_AMOUNT))
 
 
