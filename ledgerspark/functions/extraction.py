@@ -117,7 +117,7 @@ def body_date(text: Column) -> Column:
     month_text = F.lower(_extract(text, rules.BODY_DATE, 2))
     year_text = _extract(text, rules.BODY_DATE, 3)
     month = F.when(month_text.rlike("^[0-9]+$"), month_text.try_cast("int")).otherwise(
-        ((F.instr(F.lit(rules.MONTH_NAMES), F.substring(month_text, 1, 3)) + 2) / 3).cast("int"))
+        F.array_position(F.array(*map(F.lit, rules.MONTH_NAMES)), F.substring(month_text, 1, 3)).cast("int"))
     year = (F.when(F.length(year_text) == 2, year_text.try_cast("int") + 2000)
             .when(F.length(year_text) == 4, year_text.try_cast("int")))
     as_text = F.concat_ws("-", year.cast("string"), month.cast("string"), day)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import maintenance as T
 from ..operators import messages as M
-from ..session import fresh_folder
+from ..session import fresh_folder, ledger_folder
 from ..sources import csv_exports as C
 from ..sources.backup_xml import read_backup_xml, read_mms_xml, read_sms_xml
 from ..sources.tables import load
@@ -35,7 +35,7 @@ def ingest_phone_backups(spark: SparkSession, backup_root: str, tables_dir: str)
     """Reads backup XML, parses every message, appends new transactions, and reports per user."""
     messages = read_backup_xml(prepare_payloads(spark), backup_root)
     history = load(spark, tables_dir, "ledger_history")
-    return backup_ingest_report(spark, messages, history, fresh_folder(spark, "ledger"))
+    return backup_ingest_report(spark, messages, history, ledger_folder(spark))
 
 
 def _per_upload(df: DataFrame, name: str) -> DataFrame:
@@ -61,6 +61,11 @@ def resolve_columns(spark, export_root):
     return Exports(spark, export_root).bindings
 
 
+def upload_errors(spark, export_root):
+    """Why exports were rejected; one row for each of them."""
+    return C.rejected_exports(Exports(spark, export_root).bindings)
+
+
 def profile_messages(spark, export_root):
     e = Exports(spark, export_root)
     return C.profile_exports(e.rows, e.headers, e.bindings, e.records)
@@ -76,7 +81,6 @@ def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame
     ``uploads`` gives each upload's owner (``upload_id``, ``user_id``).
     """
     e = Exports(spark, export_root)
-    ledger_root = fresh_folder(spark, "ledger")
     owners = uploads.select("upload_id", "user_id")
     bound = C.bound_messages(e.records, e.bindings).join(owners, "upload_id")
     classified = M.classify_messages(bound, "ts")
@@ -85,8 +89,8 @@ def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame
                .select("upload_id", "user_id", F.col("text").alias("original_message"), "date", "amount",
                        "transaction_type", "category", "merchant"))
     # The months, the comparison with the store and the counts all read these rows; the rules run once.
-    records = T.write_snapshot(records, f"{ledger_root}-parsed")
-    store = T.LedgerStore(spark, ledger_root, load(spark, tables_dir, "ledger_history"))
+    records = T.write_snapshot(records, fresh_folder(spark, "parsed"))
+    store = T.LedgerStore(spark, ledger_folder(spark), load(spark, tables_dir, "ledger_history"))
     run_id = store.append(T.new_transactions(records, store), keep=["upload_id"])
     appended = store.appended(run_id)
     accepted = e.bindings.filter(F.col("accepted")).select("upload_id")

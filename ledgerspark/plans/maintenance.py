@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ..operators import budgets as B
 from ..operators import maintenance as T
 from ..operators import messages as M
-from ..session import fresh_folder, prepare
+from ..session import fresh_folder, ledger_folder, prepare
 from ..sources.payloads import normalize_payloads as decode_payloads
-from ..sources.tables import load
+from ..sources.tables import load, spread
 
 
 def prepare_payloads(spark: SparkSession) -> SparkSession:
@@ -29,16 +29,17 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, ledger_history: Da
     """Parses ``messages`` (``backup_messages`` columns) and appends the new transactions to the store.
 
     Returns the classified messages (written once, every count branches from them), the dated
-    records, and the rows appended by this run.
+    records, the ledger as it was before, and the rows appended by this run.
     """
-    classified = T.write_snapshot(M.classify_messages(M.with_message_time(messages)), fresh_folder(spark, "messages"))
+    classified = T.write_snapshot(M.classify_messages(M.with_message_time(spread(messages))), fresh_folder(spark, "messages"))
     records = (classified.filter(F.col("path").isNotNull())
                .select("user_id", "backup_file", F.col("text").alias("original_message"), "sender", "date",
                        "amount", "transaction_type", "category", "merchant"))
     dated = records.filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
     store = T.LedgerStore(spark, store_root, ledger_history)
+    before = store.ledger()
     _, appended = T.append_new_transactions(dated, store, dedupe_batch)
-    return {"classified": classified, "parsed": dated, "appended": appended}
+    return {"classified": classified, "parsed": dated, "before": before, "appended": appended}
 
 
 def _count_by_user(df: DataFrame | None, name: str, spark: SparkSession) -> DataFrame:
@@ -56,7 +57,7 @@ def backup_ingest_report(spark: SparkSession, messages: DataFrame, ledger_histor
         F.count_if(F.col("path").isNotNull() & F.col("date").isNotNull() & F.col("amount").isNotNull())
         .alias("parsed"))
     appended = _count_by_user(out["appended"], "appended", spark)
-    stored = _count_by_user(ledger_history, "stored_before", spark)
+    stored = _count_by_user(out["before"], "stored_before", spark)
     report = n_msg.join(appended, "user_id", "left").join(stored, "user_id", "left")
     return report.select(
         "user_id", "messages", "parsed", F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"),
@@ -69,7 +70,7 @@ def append_new_transactions(spark, tables_dir):
     """Appends the parsed backup transactions not yet stored; returns the appended rows."""
     prepare(spark)
     messages = M.backup_messages(load(spark, tables_dir, "phone_backup"))
-    out = ingest_messages(spark, messages, load(spark, tables_dir, "ledger_history"), fresh_folder(spark, "ledger"))
+    out = ingest_messages(spark, messages, load(spark, tables_dir, "ledger_history"), ledger_folder(spark))
     return out["appended"].select(*T.APPENDED_COLUMNS)
 
 
@@ -78,9 +79,9 @@ def ingest_report(spark, tables_dir):
     prepare(spark)
     history = load(spark, tables_dir, "ledger_history")
     messages = M.backup_messages(load(spark, tables_dir, "phone_backup"))
-    out = ingest_messages(spark, messages, history, fresh_folder(spark, "ledger"))
+    out = ingest_messages(spark, messages, history, ledger_folder(spark))
     parsed = _count_by_user(out["parsed"], "parsed", spark)
-    before = _count_by_user(history, "stored_before", spark)
+    before = _count_by_user(out["before"], "stored_before", spark)
     appended = _count_by_user(out["appended"], "appended", spark)
     users = parsed.select("user_id").unionByName(before.select("user_id")).distinct()
     report = users.join(parsed, "user_id", "left").join(before, "user_id", "left").join(appended, "user_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import messages as M
 from ..session import prepare
-from ..sources.tables import load
+from ..sources.tables import load, spread
 
 
 def _sms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,16 +85,16 @@ def read_backup(spark, tables_dir):
 
 
 def parse_messages(spark, tables_dir):
-    return M.parse_messages(backup_messages(spark, tables_dir))
+    return M.parse_messages(spread(backup_messages(spark, tables_dir)))
 
 
 def parse_messages_strict(spark, tables_dir):
-    return M.parse_messages(backup_messages(spark, tables_dir), strict=True)
+    return M.parse_messages(spread(backup_messages(spark, tables_dir)), strict=True)
 
 
 def parse_outcome_counts(spark, tables_dir):
     """Per user and kind: messages read, booked by the primary rules, by the fallback, dropped, undated."""
-    classified = M.classify_messages(M.with_message_time(backup_messages(spark, tables_dir)))
+    classified = M.classify_messages(M.with_message_time(spread(backup_messages(spark, tables_dir))))
     counts = classified.groupBy("user_id", "kind").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("path") == "primary").alias("primary"),

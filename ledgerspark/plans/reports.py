@@ -16,7 +16,8 @@ from ..operators import exports as X
 from ..operators import ledger as L
 from ..operators import series as S
 from ..operators import totals as T
-from ..session import fresh_folder, prepare
+from ..operators.maintenance import LedgerStore
+from ..session import LEDGER_SETTING, fresh_folder, prepare
 from ..sources.tables import load
 
 #: Report parameters: the clock, the query range, the analysis window and the saved search.
@@ -27,7 +28,10 @@ SEARCH = {"category": "Food", "transaction_type": "Expense", "merchant_search":
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(prepare(spark), tables_dir, "ledger_history")
+    """The stored ledger, with the transactions that ingestion appended where a folder for them is set."""
+    stored = load(prepare(spark), tables_dir, "ledger_history")
+    folder = spark.conf.get(LEDGER_SETTING, None)
+    return LedgerStore(spark, folder, stored).ledger() if folder else stored
 
 
 def _ledger(spark, tables_dir) -> DataFrame:

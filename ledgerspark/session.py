@@ -13,6 +13,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
+#: Names the folder of appended ledger runs that ingestion and reports share.
+LEDGER_SETTING = "spark.ledgerspark.ledger"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerspark", shuffle_partitions: int = 8,
@@ -52,6 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ledger_folder(spark: SparkSession) -> str:
+    """Where transactions are appended: the folder that ``spark.ledgerspark.ledger`` names, else a new one for this run.
+
+    Reports read the folder of this setting together with the stored table.
+    """
+    return spark.conf.get(LEDGER_SETTING, None) or fresh_folder(spark, "ledger")
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint root, one per run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import category_model, exports, ledger, maintenance, series
-from ledgerspark.plans import files
+from ledgerspark.plans import files, reports
 from ledgerspark.plans import maintenance as jobs
+from ledgerspark.session import LEDGER_SETTING
+from ledgerspark.sources import csv_exports
+from ledgerspark.sources.tables import spread
 from ledgerspark.streaming import webhook
 
 HISTORY = """id long, user_id string, date string, amount double, transaction_type string, category string, merchant string,
              original_message string"""
+BACKUP = """user_id string, backup_file string, kind string, date string, readable_date string, address string, contact_name string,
+            body string, type string, msg_box string, sub string, parts array<struct<ct:string,text:string>>,
+            addrs array<struct<type:string,address:string>>"""
 PAID = "Rs.120.50 debited at Cafe Blue on 02-01-2025"
 DAY = dt.datetime(2025, 1, 2)
 
@@ -68,16 +74,43 @@ def test_purges_remove_exactly_the_named_users(spark):
 def test_ingestion_counts_messages_once_and_skips_stored_ones(spark, tmp_path):
     sent = str(int(dt.datetime(2025, 1, 3, tzinfo=dt.UTC).timestamp() * 1000))
     bodies = [("u", PAID), ("u", "Rs.80 debited at Book Shop on 03-01-2025"), ("u", "see you soon"), ("v", None)]
-    spark.createDataFrame([(u, "f", "sms", sent, None, "VM-BANK", None, b, "1", None, None, [], []) for u, b in bodies], """
-        user_id string, backup_file string, kind string, date string, readable_date string, address string, contact_name string, body string,
-        type string, msg_box string, sub string, parts array<struct<ct:string,text:string>>, addrs array<struct<type:string,address:string>>
-        """).write.parquet(str(tmp_path / "phone_backup.parquet"))
+    spark.createDataFrame([(u, "f", "sms", sent, None, "VM-BANK", None, b, "1", None, None, [], []) for u, b in bodies], BACKUP).write.parquet(str(tmp_path / "phone_backup.parquet"))
     history(spark, (1, "u", "2025-01-02 00:00:00", 120.5, "Expense", "Food", "Cafe Blue", PAID), (2, "w", "2025-01-02 00:00:00", 1.0)).write.parquet(
         str(tmp_path / "ledger_history.parquet"))
     assert {tuple(r) for r in jobs.ingest_report(spark, str(tmp_path)).collect()} == {("u", 2, 1, 2), ("w", 0, 1, 1)}
     assert [(float(r.amount), r.merchant) for r in jobs.append_new_transactions(spark, str(tmp_path)).collect()] == [(80.0, "Book Shop")]
 
 
+def test_reports_count_transactions_appended_to_the_shared_ledger(spark, tmp_path):
+    sent = str(int(dt.datetime(2025, 1, 3, tzinfo=dt.UTC).timestamp() * 1000))
+    spark.createDataFrame([("u", "f", "sms", sent, None, "VM-BANK", None, "Rs.80 debited at Book Shop on 03-01-2025", "1", None, None, [], [])], BACKUP
+                          ).write.parquet(str(tmp_path / "phone_backup.parquet"))
+    history(spark, (1, "u", "2025-01-03 09:00:00", 20.0, "Expense", "Food", "Cafe Blue", "paid")).write.parquet(str(tmp_path / "ledger_history.parquet"))
+    spark.conf.set(LEDGER_SETTING, str(tmp_path / "ledger"))
+    try:
+        appended = [jobs.append_new_transactions(spark, str(tmp_path)).count() for _ in range(2)]
+        totals = [tuple(r) for r in reports.daily_totals(spark, str(tmp_path)).collect()]
+        counts = [tuple(r) for r in jobs.ingest_report(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.unset(LEDGER_SETTING)
+    assert appended == [1, 0] and totals == [("u", dt.date(2025, 1, 3), 100.0)] and counts == [("u", 1, 2, 2)]
+    assert reports.daily_totals(spark, str(tmp_path)).first()[2] == 20.0
+
+
+def test_rejected_uploads_say_what_their_header_lacks(spark):
+    bindings = csv_exports.resolve_columns(spark.createDataFrame(
+        [(1, ["Body", "date"]), (2, ["text", "name"]), (3, ["sent"]), (4, ["notes"])], "upload_id long, header array<string>"))
+    assert {r.upload_id: r.error for r in csv_exports.rejected_exports(bindings).collect()} == {
+        2: "The header has no time column.", 3: "The header has no message column.",
+        4: "The header has no message column and no time column."}
+
+
+def test_few_tasks_are_dealt_over_all_cores_and_many_stay(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == 2 * cores
+    assert spread(spark.range(100, numPartitions=5 * cores)).rdd.getNumPartitions() == 5 * cores
+
+
 def test_exports_hold_every_row_in_order_and_six_metrics(spark, tmp_path):
     rows = ledger.normalize_ledger(history(spark, (1, "u", "2025-01-01 00:00:00", 5.0, "Expense", "Food", None, 'a "b", c'),
                                            (2, "u", "2025-01-03 00:00:00", 6.0, "Income")))
