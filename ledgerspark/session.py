@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ledger_folder(spark: SparkSession) -> str:
-    """Where transactions are appended: the folder that ``spark.ledgerspark.ledger`` names, else a new one for this run.
+    """Where batch jobs append transactions: the folder that ``spark.ledgerspark.ledger`` names, else a new one for this run.
 
     Reports read the folder of this setting together with the stored table.
     """
