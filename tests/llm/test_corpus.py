@@ -183,3 +183,47 @@ def test_license_sentences_in_order(spark):
     found = {r.doc_id: (r.licenses, r.permissive) for r in licenses.find_licenses(documents(
         spark, [apache, "Text. Licensed under CC BY-NC 4.0.", "no licence here", None, ""])).collect()}
     assert found == {0: (["Apache-2.0"], True), 1: (["CC-BY-NC-4.0"], False)}
+
+
+def test_wrapped_license_notices(spark):
+    notices = {
+        "MIT": """MIT License\n\nCopyright (c) 2020 A\n
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:\n
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+        "BSD-3-Clause": """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are met:
+//
+// 1. Redistributions of source code must retain the above copyright notice, this
+//    list of conditions and the following disclaimer.
+// 2. Redistributions in binary form must reproduce the above copyright notice,
+//    this list of conditions and the following disclaimer in the documentation
+//    and/or other materials provided with the distribution.
+// 3. Neither the name of the copyright holder nor the names of its
+//    contributors may be used to endorse or promote products derived from
+//    this software without specific prior written permission.""",
+        "GPL-2.0": """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.""",
+        "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+        "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at\n\n       http://www.apache.org/licenses/LICENSE-2.0""",
+        "CC-BY-SA-4.0": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0\nInternational License. To view a copy of this license, visit",
+    }
+    notices["BSD-2-Clause"] = notices["BSD-3-Clause"].partition("// 3.")[0]
+    texts = [text.replace("\n", end) for text in notices.values() for end in ("\n", "\r\n")]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert found == {2 * k + j: [name] for k, name in enumerate(notices) for j in range(2)}
