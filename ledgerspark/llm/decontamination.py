@@ -1,9 +1,10 @@
-"""Benchmark passages in training texts: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark passages in training texts: n-gram seeds, then Smith-Waterman alignment.
 
 Words are compared in lower case and without punctuation. The 3-word grams of the benchmark items
-are looked up in every text; the rarest of each item are its seeds. A text that holds two seeds of an
-item (or the only one of a short item) is aligned with it word by word, so edited, shortened or
-extended copies score by how much of the item they keep.
+are looked up in every text. All of them are seeds: those that an edited copy keeps are often the most
+frequent ones, since other copies hold them too. A text that holds two seeds of an item (or the only
+one of a short item) is aligned with it word by word, so edited, shortened or extended copies score by
+how much of the item they keep.
 """
 
 from __future__ import annotations
@@ -12,15 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
 from ledgerspark.llm.tables import map_batches, split_by_ids, stored, without_ids
 
 GRAM_WORDS = 3
-#: Share of an item's grams, rarest first, that are its seeds.
-SEED_SHARE = 0.75
 #: Alignment points of an equal word; another word in its place, or a word too many or too few, costs one.
 MATCH = 2
 #: A leak keeps at least this share of the points of a full copy.
@@ -116,12 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     grams = stored(map_batches(items, _item_grams, "item_id long, gram long").distinct(), "item-grams")
     hits = stored(gram_hits(docs, grams), "gram-hits")
-    counts = hits.groupBy("gram").agg(F.count("*").alias("n"))
-    of_item = Window.partitionBy("item_id")
-    seeds = (grams.join(counts, "gram")
-             .withColumn("rank", F.row_number().over(of_item.orderBy("n", "gram")))
-             .join(grams.groupBy("item_id").agg(F.count("*").alias("grams")), "item_id")
-             .where(F.col("rank") <= F.ceil(F.col("grams") * SEED_SHARE)).select("item_id", "gram", "grams"))
+    seeds = grams.join(grams.groupBy("item_id").agg(F.count("*").alias("grams")), "item_id")
     pairs = stored(hits.join(seeds, "gram").groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.first("grams").alias("grams"))
                    .where("n >= least(2, grams)").select("doc_id", "item_id"), "candidates")
     texts = split_by_ids(docs, pairs)[0].join(pairs, "doc_id").join(items.withColumnRenamed("text", "item_text"), "item_id")

@@ -109,6 +109,15 @@ def test_edited_benchmark_passages_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(documents(spark, texts), benchmark).collect()) == [2, 3, 4]
 
 
+def test_edited_passages_are_found_beside_exact_copies(spark):
+    items = [prose(k, k - 14) for k in range(30, 40)]
+    edited = [[f"changed{k}" if k % 4 == 3 else w for k, w in enumerate(item)] for item in items]
+    texts = [" ".join(prose(60 + k, 50) + passage + prose(90 + k, 50)) for k, passage in enumerate(items + edited)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k % 10) for k in range(20)]
+
+
 def test_secrets_and_their_owners(spark):
     # All keys and passwords here are made up for the test.
     key, opaque, copied = "AKIA" + "Q7" * 8, "Zx9" * 8, "Ab1" * 8
