@@ -2,7 +2,8 @@
 
 Site rules allow or block hosts and paths. The URLs they decide are labelled examples: FP-growth
 finds combinations of URL tokens that go with a verdict, and rules with enough support and
-confidence judge all other URLs. Each mined rule is indexed under its rarest token, so a URL is only
+confidence judge all other URLs. What only one site rule supports may be a habit of that site, such as
+a language folder: it must also hold when the URLs that no site rule decides count as allowed. Each mined rule is indexed under its rarest token, so a URL is only
 held against rules that share a token with it.
 """
 
@@ -12,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.tables import stored
+
 #: Share of the labelled URLs that a token combination must occur in, and of those, the share with the verdict.
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
@@ -43,12 +46,34 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, folders), lambda x: x.rlike(r"^.*[^0-9./]"))))
 
 
-def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Rules ``(tokens, verdict, confidence)`` from ``labelled (tokens, verdict)``, without those a shorter rule implies."""
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
+def fitting_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``token_sets (tokens, ...)`` with each rule that fits them, as ``needed, verdict, confidence``."""
+    spread = rules.withColumn("token", F.explode("tokens"))
+    common = spread.groupBy("token").agg(F.count("*").alias("n_rules"))
+    index = (spread.join(common, "token").groupBy("tokens", "verdict", "confidence")
+             .agg(F.min_by("token", F.struct("n_rules", "token")).alias("token")).withColumnRenamed("tokens", "needed"))
+    return (token_sets.withColumn("token", F.explode("tokens")).join(index, "token")
+            .where(F.size(F.array_except("needed", "tokens")) == 0))
+
+
+def general_rules(rules: DataFrame, judged: DataFrame) -> DataFrame:
+    """The ``rules`` that several site rules support, or that hold among all URLs if undecided ones are allowed."""
+    sets = judged.groupBy("tokens", "rule", "by_rule").agg(F.count("*").alias("n"))
+    agreeing = F.when(F.coalesce("by_rule", F.lit(DEFAULT)) == F.col("verdict"), F.col("n")).otherwise(0)
+    supporting = F.when(F.col("by_rule") == F.col("verdict"), F.col("rule"))
+    held = (fitting_rules(sets, rules).groupBy(F.col("needed").alias("tokens"), "verdict")
+            .agg(F.sum("n").alias("n"), F.sum(agreeing).alias("agreeing"), F.count_distinct(supporting).alias("supporting"))
+            .where((F.col("supporting") > 1) | (F.col("agreeing") >= MIN_CONFIDENCE * F.col("n"))))
+    return rules.join(held.select("tokens", "verdict"), ["tokens", "verdict"], "left_semi")
+
+
+def mine_rules(judged: DataFrame) -> DataFrame:
+    """Rules ``(tokens, verdict, confidence)`` from ``judged (tokens, rule, by_rule)``, without those a shorter rule implies."""
+    baskets = judged.where("rule is not null").select(F.array_append("tokens", F.concat(F.lit("="), "by_rule")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
     rules = (model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit("=")))
              .select(F.array_sort("antecedent").alias("tokens"), F.expr("substring(consequent[0], 2)").alias("verdict"), "confidence"))
+    rules = stored(general_rules(stored(rules, "mined-rules"), judged), "general-rules")
     shorter = rules.select(F.col("tokens").alias("part"), F.col("verdict").alias("same"))
     implied = (F.col("verdict") == F.col("same")) & (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
     with_token = rules.withColumn("token", F.explode("tokens")).join(shorter.withColumn("token", F.col("part")[0]), "token").where(implied)
@@ -57,13 +82,8 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
 
 def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each of the distinct ``token_sets (tokens)`` that a rule fits, the verdict of the surest, then longest rule."""
-    spread = rules.withColumn("token", F.explode("tokens"))
-    common = spread.groupBy("token").agg(F.count("*").alias("n"))
-    index = (spread.join(common, "token").groupBy("tokens", "verdict", "confidence")
-             .agg(F.min_by("token", F.struct("n", "token")).alias("token")).withColumnRenamed("tokens", "needed"))
-    found = (token_sets.withColumn("token", F.explode("tokens")).join(index, "token")
-             .where(F.size(F.array_except("needed", "tokens")) == 0))
-    return found.groupBy("tokens").agg(F.max_by("verdict", F.struct("confidence", F.size("needed"), "verdict")).alias("mined"))
+    return fitting_rules(token_sets, rules).groupBy("tokens").agg(
+        F.max_by("verdict", F.struct("confidence", F.size("needed"), "verdict")).alias("mined"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -78,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     known = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     judged = (split.withColumn("rule", site_rule(F.col("host"), F.col("path"), rules))
               .withColumn("by_rule", F.element_at(known, F.col("rule"))).withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    mined = mine_rules(judged.where("rule is not null").select("tokens", F.col("by_rule").alias("verdict")))
+    mined = mine_rules(judged.select("tokens", "rule", "by_rule"))
     other = match_rules(judged.where("rule is null").select("tokens").distinct(), mined)
     return judged.join(other, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", "mined", F.lit(DEFAULT)).alias("verdict"))

@@ -167,6 +167,13 @@ def test_url_rules(spark):
     assert len(found) == 94 and [(r.rule, r.verdict) for r in found[-5:]] == [("com/bets/", "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow")]
 
 
+def test_language_folder_of_a_blocked_site_is_no_reason_elsewhere(spark):
+    urls = [f"http://a.org/{lang}/{k}" for k in range(30) for lang in ("es", "en")] + [f"http://b{k}.net/es/1" for k in range(15)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, {"org/": "allow", "a.org/es/": "block"}).collect()
+    assert {(r.rule, r.verdict) for r in found} == {("org/", "allow"), ("a.org/es/", "block"), (None, "allow")}
+
+
 def test_shards_are_even_and_keep_the_mixture(spark, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_ROWS", 50)
     docs = spark.range(1003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("hot")).when(F.col("id") % 2 == 0, F.lit("small")).alias("source"))
