@@ -192,8 +192,9 @@ def frequent_pieces(docs: DataFrame, vocabulary: Vocabulary) -> list[bytes]:
 def lexicon_of(docs: DataFrame, vocabulary: Vocabulary) -> str:
     """Compile the frequent pieces of ``docs`` and send the file to all executors; return its name there."""
     pieces = frequent_pieces(docs, vocabulary)
-    ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
-    counts, ids = vocabulary.merge(np.frombuffer(b"".join(pieces), np.uint8), ends - [len(p) for p in pieces], ends)
+    lengths = np.array([len(p) for p in pieces], np.int64)
+    ends = np.cumsum(lengths)
+    counts, ids = vocabulary.merge(np.frombuffer(b"".join(pieces), np.uint8), ends - lengths, ends)
     folder = tempfile.mkdtemp(prefix="lexicon-")
     file = Path(compile_lexicon(dict(zip(pieces, np.split(ids, np.cumsum(counts)[:-1]), strict=True)) if pieces else {}, folder))
     file = file.rename(file.with_name(f"{Path(folder).name}.npy"))

@@ -14,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, chat, decontamination, licenses, near_duplicates, quality_model, repetition, secrets, sharding, url_rules
+from ledgerspark.llm import (bpe, chat, clustering, decontamination, hard_negatives, licenses, near_duplicates, quality_model, repetition, secrets,
+                             sharding, toxicity, url_rules)
 from ledgerspark.llm.tables import map_batches
 from ledgerspark.sources.tables import load
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
-GOOD_SCORE = 0.7
+GOOD_SCORE, TOXIC_SCORE = 0.7, 0.3
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 5, 2
+#: Rows whose id this divides are anchors of hard-negative mining.
+ANCHOR_EVERY = 100
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Each source owns its documents; those in one language form a repository.
 OWNER, REPOSITORY = "source", ("source", "lang")
@@ -115,3 +119,25 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or granted in documents."""
     return licenses.find_licenses(load(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance, the inertias, and a digest of the centroid."""
+    vectors = load(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return clustering.cluster_vectors(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for one in a hundred of ``embeddings (vec_id, label, embedding)``, against all of them."""
+    vectors = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a network fitted on three quarters of the labels."""
+    docs = load(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    labels = load(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

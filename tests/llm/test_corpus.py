@@ -243,3 +243,10 @@ copies or substantial portions of the Software.""",
     texts = [text.replace("\n", end) for text in notices.values() for end in ("\n", "\r\n")]
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(documents(spark, texts)).collect()}
     assert found == {2 * k + j: [name] for k, name in enumerate(notices) for j in range(2)}
+
+
+@pytest.mark.parametrize("texts", [[], ["one short text"], [None, ""], ["a", "b", "c"]])
+def test_texts_without_frequent_words_are_encoded(spark, texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.decode_documents(bpe.encode_documents(documents(spark, texts), file), file)
+    assert sorted((r.doc_id, r.decoded) for r in encoded.collect()) == [(k, t or "") for k, t in enumerate(texts)]
