@@ -30,33 +30,37 @@ def prune_stored_dates(stored: DataFrame, stretches: list[tuple], column: str =
 
     The comparison is on the text, so Parquet skips row groups by their statistics; it keeps one
     day of margin on each side because a stored offset can move the UTC day. The exact bound is
-    applied after parsing.
+    applied after parsing. A table laid out by month (see ``store``) is pruned by its ``month`` folders instead.
     """
     within = F.lit(False)
+    if "month" in stored.columns:
+        for first_day, last_day in stretches:
+            within = within | F.col("month").between(_day_text(first_day, 0)[:7], _day_text(last_day, 0)[:7])
+        return stored.filter(within)
     for first_day, last_day in stretches:
         within = within | ((F.col(column) >= _day_text(first_day, -1)) & (F.col(column) < _day_text(last_day, 2)))
     return stored.filter(within)
 
 
-def ledger_rows(ledger_history: DataFrame) -> DataFrame:
-    """Stored rows with a readable date, as UTC timestamps, plus ``day`` (the UTC date). Repeats stay."""
+def ledger_rows(ledger_history: DataFrame, *keep: str) -> DataFrame:
+    """Stored rows with a readable date, as UTC timestamps, plus ``day`` (the UTC date) and the columns ``keep``. Repeats stay."""
     return (ledger_history
             .select("id", "user_id", ledger_date(F.col("date")).alias("date"), "amount",
-                    "transaction_type", "category", "merchant", "original_message")
+                    "transaction_type", "category", "merchant", "original_message", *keep)
             .filter(F.col("date").isNotNull())
             .withColumn("day", F.to_date("date")))
 
 
-def normalize_ledger(ledger_history: DataFrame) -> DataFrame:
+def normalize_ledger(ledger_history: DataFrame, *keep: str) -> DataFrame:
     """Rows with a readable date and a finite amount; missing category is Other, other missing text ``''``."""
     finite = (F.col("amount").isNotNull() & ~F.isnan("amount")
               & (F.abs(F.col("amount")) != float("inf")))
-    return (ledger_rows(ledger_history).filter(finite)
+    return (ledger_rows(ledger_history, *keep).filter(finite)
             .select("id", "user_id", "date", "amount",
                     F.coalesce("transaction_type", F.lit("")).alias("transaction_type"),
                     F.coalesce("category", F.lit("Other")).alias("category"),
                     F.coalesce("merchant", F.lit("")).alias("merchant"),
-                    F.coalesce("original_message", F.lit("")).alias("original_message")))
+                    F.coalesce("original_message", F.lit("")).alias("original_message"), *keep))
 
 
 def expenses_only(ledger: DataFrame) -> DataFrame:

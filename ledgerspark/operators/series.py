@@ -107,3 +107,30 @@ def forecast_with_history(daily: DataFrame, history_days: int = 30, window: int
                          (F.col("predicted_amount") * (1 - band)).alias("lower"),
                          (F.col("predicted_amount") * (1 + band)).alias("upper"))
     return actual.unionByName(forecast)
+
+
+def forecast_backtest(daily: DataFrame, window: int = 14, horizon: int = 7, trend_weight: float = 0.3, band: float = 0.2) -> DataFrame:
+    """How well ``forecast_spend`` would have done on every past spending day, per user and days ahead.
+
+    The forecast of a day needs two running sums over the ``window`` days up to it, so all of them come from one pass
+    over the daily totals. A prediction counts if its day is no later than the user's last expense day.
+    """
+    user = Window.partitionBy("user_id")
+    recent = user.orderBy("number").rangeBetween(1 - window, 0)
+    # Days are numbered from the user's first, which keeps the sums small and exact.
+    days = daily.withColumns({"first": F.min("day").over(user), "last": F.max("day").over(user)})
+    sums = days.withColumn("number", F.datediff("day", "first") + 1).select(
+        "user_id", "day", "last", F.least("number", F.lit(max(3, window))).alias("n"),
+        F.sum("amount").over(recent).alias("s_y"), (F.sum(F.col("number") * F.col("amount")).over(recent)
+                                                    + (F.least("number", F.lit(max(3, window))) - F.col("number")) * F.sum("amount").over(recent)).alias("s_iy"))
+    steps = sums.select("user_id", "day", "last", _wma(sums).alias("wma"), _slope(sums).alias("slope"),
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    predicted = F.greatest(F.lit(0.0), F.col("wma") + trend_weight * F.col("slope") * F.col("horizon"))
+    made = (steps.select("user_id", F.date_add("day", F.col("horizon")).alias("day"), "last", "horizon", round_half_up(predicted, 2).alias("predicted"))
+            .filter(F.col("day") <= F.col("last")))
+    met = join_users(made, daily, "left", ["day"]).withColumn("actual", F.coalesce("amount", F.lit(0.0)))
+    error = F.col("predicted") - F.col("actual")
+    inside = F.col("actual").between(F.col("predicted") * (1 - band), F.col("predicted") * (1 + band))
+    return met.groupBy("user_id", F.col("horizon").cast("int").alias("horizon")).agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(inside.cast("double")).alias("in_band"))

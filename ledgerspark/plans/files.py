@@ -7,16 +7,21 @@ the layouts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import maintenance as T
 from ..operators import messages as M
+from ..operators.ledger import normalize_ledger
 from ..session import fresh_folder, ledger_folder
 from ..sources import csv_exports as C
 from ..sources.backup_xml import read_backup_xml, read_mms_xml, read_sms_xml
 from ..sources.tables import load
-from .maintenance import backup_ingest_report, prepare_payloads
+from .maintenance import BACKUPS, UPLOADS, backup_ingest_report, ingest_messages, prepare_payloads
+from .stored import ledger_store
+from .streams import book_deliveries
 
 
 def sms_from_files(spark: SparkSession, backup_root: str) -> DataFrame:
@@ -75,14 +80,9 @@ def preview_rows(spark, export_root, n: int = 10):
     return Exports(spark, export_root).records.filter(F.col("record_no") <= n)
 
 
-def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame, tables_dir: str) -> DataFrame:
-    """Per upload: accepted, records, parsed and appended; rejected uploads read no records.
-
-    ``uploads`` gives each upload's owner (``upload_id``, ``user_id``).
-    """
-    e = Exports(spark, export_root)
-    owners = uploads.select("upload_id", "user_id")
-    bound = C.bound_messages(e.records, e.bindings).join(owners, "upload_id")
+def book_uploads(spark: SparkSession, exports: Exports, owners: DataFrame, store: T.LedgerStore) -> tuple[DataFrame, DataFrame]:
+    """Books the transactions found in accepted exports; returns those found and those that were new."""
+    bound = C.bound_messages(exports.records, exports.bindings).join(owners, "upload_id")
     classified = M.classify_messages(bound, "ts")
     records = (M.records_only(classified)
                .filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
@@ -90,9 +90,18 @@ def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame
                        "transaction_type", "category", "merchant"))
     # The months, the comparison with the store and the counts all read these rows; the rules run once.
     records = T.write_snapshot(records, fresh_folder(spark, "parsed"))
-    store = T.LedgerStore(spark, ledger_folder(spark), load(spark, tables_dir, "ledger_history"))
-    run_id = store.append(T.new_transactions(records, store), keep=["upload_id"])
-    appended = store.appended(run_id)
+    run_id = store.append(T.new_transactions(records, store), f"{UPLOADS}-{uuid.uuid4().hex}", keep=["upload_id"])
+    return records, store.appended(run_id)
+
+
+def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame, tables_dir: str) -> DataFrame:
+    """Per upload: accepted, records, parsed and appended; rejected uploads read no records.
+
+    ``uploads`` gives each upload's owner (``upload_id``, ``user_id``).
+    """
+    e = Exports(spark, export_root)
+    owners = uploads.select("upload_id", "user_id")
+    records, appended = book_uploads(spark, e, owners, ledger_store(spark, tables_dir))
     accepted = e.bindings.filter(F.col("accepted")).select("upload_id")
     report = (owners.join(e.bindings.select("upload_id", "accepted"), "upload_id", "left")
               .join(_per_upload(e.records.join(accepted, "upload_id"), "records"), "upload_id", "left")
@@ -100,3 +109,30 @@ def ingest_csv_uploads(spark: SparkSession, export_root: str, uploads: DataFrame
               .join(_per_upload(appended, "appended"), "upload_id", "left"))
     return report.select("upload_id", "user_id", F.coalesce("accepted", F.lit(False)).alias("accepted"),
                          *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["records", "parsed", "appended"]])
+
+
+def refresh_ledger_reports(spark: SparkSession, messages: DataFrame, export_root: str, uploads: DataFrame, landing: str, tables_dir: str) -> DataFrame:
+    """Books backup ``messages``, uploaded exports and pushed deliveries into one ledger, then reports on it per user.
+
+    Each batch is compared with the ledger as the one before left it, so a second run books nothing. Why uploads
+    were rejected is written next to the other outputs. The counts say how many rows of the ledger came from each source.
+    """
+    store = ledger_store(prepare_payloads(spark), tables_dir)
+    ingest_messages(spark, messages, store.base, store.root)
+    exports = Exports(spark, export_root)
+    T.write_snapshot(C.rejected_exports(exports.bindings), fresh_folder(spark, "rejected-uploads"))
+    book_uploads(spark, exports, uploads.select("upload_id", "user_id"), store)
+    book_deliveries(spark, landing, store)
+    ledger = store.ledger()
+    if "run" not in ledger.columns:
+        ledger = ledger.withColumn("run", F.lit(None).cast("string"))
+    rows = normalize_ledger(ledger, "run")
+
+    def total(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("transaction_type") == kind, F.col("amount"))), F.lit(0.0))
+
+    return rows.groupBy("user_id").agg(
+        *[F.count_if(F.coalesce(F.startswith(F.col("run"), F.lit(source + "-")), F.lit(False))).alias(name)
+          for source, name in ((BACKUPS, "from_backups"), (UPLOADS, "from_uploads"), ("stream", "from_deliveries"))],
+        F.count(F.lit(1)).alias("transactions"), total("Expense").alias("expenses"), total("Income").alias("income"),
+        F.to_date(F.min("date")).alias("first_day"), F.to_date(F.max("date")).alias("last_day"))

@@ -7,15 +7,22 @@ retried task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ledger_date
 from ..operators import budgets as B
 from ..operators import maintenance as T
 from ..operators import messages as M
 from ..session import fresh_folder, ledger_folder, prepare
 from ..sources.payloads import normalize_payloads as decode_payloads
 from ..sources.tables import load, spread
+from .stored import ledger_store, replace_budgets, stored_budgets
+
+#: How the ids of runs start that backups and uploads appended; those of streams start with ``stream``.
+BACKUPS, UPLOADS = "backups", "uploads"
 
 
 def prepare_payloads(spark: SparkSession) -> SparkSession:
@@ -38,7 +45,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, ledger_history: Da
     dated = records.filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
     store = T.LedgerStore(spark, store_root, ledger_history)
     before = store.ledger()
-    _, appended = T.append_new_transactions(dated, store, dedupe_batch)
+    _, appended = T.append_new_transactions(dated, store, dedupe_batch, f"{BACKUPS}-{uuid.uuid4().hex}")
     return {"classified": classified, "parsed": dated, "before": before, "appended": appended}
 
 
@@ -67,10 +74,11 @@ def backup_ingest_report(spark: SparkSession, messages: DataFrame, ledger_histor
 # --- jobs over the tables folder -------------------------------------------------------------
 
 def append_new_transactions(spark, tables_dir):
-    """Appends the parsed backup transactions not yet stored; returns the appended rows."""
+    """Appends the parsed backup transactions not yet stored; returns the appended rows and writes their number per user."""
     prepare(spark)
     messages = M.backup_messages(load(spark, tables_dir, "phone_backup"))
     out = ingest_messages(spark, messages, load(spark, tables_dir, "ledger_history"), ledger_folder(spark))
+    T.write_snapshot(_count_by_user(out["appended"], "appended", spark), fresh_folder(spark, "appended-per-user"))
     return out["appended"].select(*T.APPENDED_COLUMNS)
 
 
@@ -105,17 +113,32 @@ def upsert_budgets(spark, tables_dir):
 
 
 def purge_users(spark, tables_dir):
-    """Removes the requested users from the ledger and the budgets; writes both new snapshots."""
-    prepare(spark)
-    report, ledger, budgets = T.purge_users(load(spark, tables_dir, "purge_requests"),
-                                            load(spark, tables_dir, "ledger_history"),
-                                            load(spark, tables_dir, "stored_budgets"))
-    root = fresh_folder(spark, "purge")
-    T.write_snapshot(ledger, f"{root}/ledger")
-    T.write_snapshot(budgets, f"{root}/budgets")
+    """Removes the requested users from the ledger, appended transactions included, and from the budgets.
+
+    Writes new snapshots of both, which reports read where a shared ledger folder is set."""
+    store, budgets = ledger_store(spark, tables_dir), stored_budgets(spark, tables_dir)
+    users = load(spark, tables_dir, "purge_requests")
+    report, _, kept_budgets = T.purge_users(users, store.ledger(), budgets)
+    store.rewrite(lambda ledger: T.purge_users(users, ledger, budgets)[1])
+    replace_budgets(spark, kept_budgets)
     return report
 
 
+def ledger_by_month(spark, tables_dir):
+    """Rewrites the ledger with one folder for each month and few files in it; returns each month's rows and dates."""
+    table = ledger_store(spark, tables_dir).rewrite()
+    date = ledger_date(F.col("date"))
+    return table.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+
+
+def dedupe_ledger(spark, tables_dir):
+    """Removes transactions that were booked more than once from the ledger; returns the removed rows."""
+    store = ledger_store(spark, tables_dir)
+    removed = T.write_snapshot(T.repeated_bookings(store.ledger()), fresh_folder(spark, "repeats"))
+    store.rewrite(lambda ledger: ledger.join(removed.select("id"), "id", "left_anti").select(ledger.columns))
+    return removed
+
+
 def normalize_payloads(spark, tables_dir):
     deliveries = load(prepare_payloads(spark), tables_dir, "webhook_deliveries")
     return decode_payloads(deliveries).drop("arrived_at")

@@ -16,9 +16,8 @@ from ..operators import exports as X
 from ..operators import ledger as L
 from ..operators import series as S
 from ..operators import totals as T
-from ..operators.maintenance import LedgerStore
-from ..session import LEDGER_SETTING, fresh_folder, prepare
-from ..sources.tables import load
+from ..session import fresh_folder
+from .stored import stored_budgets, stored_ledger
 
 #: Report parameters: the clock, the query range, the analysis window and the saved search.
 AS_OF = "2025-06-30"
@@ -27,15 +26,8 @@ WINDOW_MIN_AMOUNT = 100.0
 SEARCH = {"category": "Food", "transaction_type": "Expense", "merchant_search": "cafe"}
 
 
-def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored ledger, with the transactions that ingestion appended where a folder for them is set."""
-    stored = load(prepare(spark), tables_dir, "ledger_history")
-    folder = spark.conf.get(LEDGER_SETTING, None)
-    return LedgerStore(spark, folder, stored).ledger() if folder else stored
-
-
 def _ledger(spark, tables_dir) -> DataFrame:
-    return L.ledger_rows(_history(spark, tables_dir))
+    return L.ledger_rows(stored_ledger(spark, tables_dir))
 
 
 def _expenses(spark, tables_dir) -> DataFrame:
@@ -53,7 +45,7 @@ def _ledger_out(df: DataFrame) -> DataFrame:
 # --- ledger ----------------------------------------------------------------------------------
 
 def normalize_ledger(spark, tables_dir):
-    return L.normalize_ledger(_history(spark, tables_dir))
+    return L.normalize_ledger(stored_ledger(spark, tables_dir))
 
 
 def expenses_only(spark, tables_dir):
@@ -61,11 +53,11 @@ def expenses_only(spark, tables_dir):
 
 
 def query_ledger(spark, tables_dir):
-    return L.query_ledger(_history(spark, tables_dir), QUERY_START, QUERY_END)
+    return L.query_ledger(stored_ledger(spark, tables_dir), QUERY_START, QUERY_END)
 
 
 def analysis_window(spark, tables_dir):
-    history = L.prune_stored_dates(_history(spark, tables_dir), [(QUERY_START, QUERY_END)])
+    history = L.prune_stored_dates(stored_ledger(spark, tables_dir), [(QUERY_START, QUERY_END)])
     return _ledger_out(L.analysis_window(L.ledger_rows(history), QUERY_START, QUERY_END, WINDOW_MIN_AMOUNT))
 
 
@@ -143,12 +135,24 @@ def forecast_with_history(spark, tables_dir):
     return S.forecast_with_history(_daily(spark, tables_dir))
 
 
+def forecast_backtest(spark, tables_dir):
+    """Errors of the seven-day forecast on every past spending day."""
+    expenses = L.expenses_only(L.normalize_ledger(stored_ledger(spark, tables_dir))).withColumn("day", F.to_date("date"))
+    return S.forecast_backtest(T.daily_totals(expenses))
+
+
 # --- anomalies -------------------------------------------------------------------------------
 
 def iqr_outliers(spark, tables_dir):
     return N.iqr_outliers(_expenses(spark, tables_dir), exact=True)
 
 
+def exact_iqr_at_scale(spark, tables_dir):
+    """Quartiles and outlier fence of every user and category with at least four expenses."""
+    ledger = L.normalize_ledger(stored_ledger(spark, tables_dir))
+    return N.iqr_fences(L.expenses_only(ledger))
+
+
 def approx_iqr_outliers(spark, tables_dir):
     return N.iqr_outliers(_expenses(spark, tables_dir), exact=False)
 
@@ -172,8 +176,8 @@ def mark_anomalies(spark, tables_dir):
 # --- budgets ---------------------------------------------------------------------------------
 
 def _budget_inputs(spark, tables_dir):
-    history = _history(spark, tables_dir)
-    stored = load(spark, tables_dir, "stored_budgets")
+    history = stored_ledger(spark, tables_dir)
+    stored = stored_budgets(spark, tables_dir)
     users = B.report_users(history, stored)
     limits = B.budget_limits(B.latest_budgets(stored), users)
     return history, users, limits

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.maintenance import LedgerStore
-from ..session import fresh_folder
+from ..session import fresh_folder, ledger_folder
 from ..sources.tables import load
 from ..streaming import webhook as W
 from .maintenance import prepare_payloads
 
 
-def stream_ingest(spark: SparkSession, landing: str, tables_dir: str, files_per_batch: int = 4) -> DataFrame:
-    """Runs the booking stream over everything landed so far; returns the rows it appended."""
-    prepare_payloads(spark)
-    root = fresh_folder(spark, "stream")
-    store = LedgerStore(spark, f"{root}/ledger", load(spark, tables_dir, "ledger_history"))
-    query = W.start_ingest(spark, landing, store, f"{root}/checkpoint", files_per_batch)
+def book_deliveries(spark: SparkSession, landing: str, store: LedgerStore, checkpoint: str | None = None, files_per_batch: int = 4) -> str:
+    """Runs the booking stream over everything landed so far; returns the id of the stream.
+
+    With the ``checkpoint`` of an earlier run only what has landed since is read. Without one all deliveries are
+    read again, and those already booked add nothing.
+    """
+    query = W.start_ingest(prepare_payloads(spark), landing, store, checkpoint or fresh_folder(spark, "stream"), files_per_batch)
     query.awaitTermination()
-    return W.streamed_rows(store)
+    return query.id
+
+
+def stream_ingest(spark: SparkSession, landing: str, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Books everything landed so far into the ledger that ingestion shares; returns the rows that this stream appended."""
+    store = LedgerStore(spark, ledger_folder(spark), load(spark, tables_dir, "ledger_history"))
+    return W.streamed_rows(store, book_deliveries(spark, landing, store, checkpoint))
 
 
 def ingest_receipts(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:

@@ -64,7 +64,8 @@ def start_receipts(spark: SparkSession, landing: str, output: str, checkpoint: s
 
 def _book_batch(store: TM.LedgerStore):
     def book(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"stream-{batch_id}"
+        run_id = f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        store.merge_runs(except_run=run_id)
         parsed = parse_deliveries(batch).filter(F.col("body").isNotNull() & (F.col("body") != ""))
         records = (M.records_only(parsed)
                    .filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
@@ -88,9 +89,10 @@ def start_ingest(spark: SparkSession, landing: str, store: TM.LedgerStore, check
     """Books each micro-batch's new transactions into ``store``.
 
     Within a batch a key is kept once (its earliest delivery); across batches the store itself
-    holds every key already appended. A batch is written as run ``stream-<batch id>``: a batch
-    that is replayed after a failure is compared with the store as it was before that batch and
-    rewrites the same run, so a restart repeats nothing.
+    holds every key already appended. A batch is written as run ``stream-<query id>-<batch id>``; the query
+    id lies in the checkpoint. A batch that is replayed after a failure is compared with the store as it was
+    before that batch and rewrites the same run, so a restart repeats nothing, and streams with checkpoints
+    of their own share a store. Runs are merged as they add up.
     """
     writer = (read_deliveries(spark, landing, files_per_batch).writeStream
               .foreachBatch(_book_batch(store)).option("checkpointLocation", checkpoint))
@@ -98,11 +100,11 @@ def start_ingest(spark: SparkSession, landing: str, store: TM.LedgerStore, check
     return writer.start()
 
 
-def streamed_rows(store: TM.LedgerStore) -> DataFrame:
-    """Every row the stream appended to the store."""
-    runs = store.appended()
+def streamed_rows(store: TM.LedgerStore, query_id: str = "") -> DataFrame:
+    """Every row that streams, or the one with this id, appended to the store."""
+    runs = store.appended(f"stream-{query_id}")
     if runs is None:
         return store.spark.createDataFrame([], "user_id string, date timestamp, amount decimal(18,2), "
                                                "transaction_type string, category string, merchant string, "
                                                "original_message string")
-    return runs.filter(F.col("ingest").startswith("stream-")).select(*TM.APPENDED_COLUMNS)
+    return runs.select(*TM.APPENDED_COLUMNS)
