@@ -1,10 +1,10 @@
 """Benchmark passages in training texts: n-gram seeds, then Smith-Waterman alignment.
 
 Words are compared in lower case and without punctuation. The 3-word grams of the benchmark items
-are looked up in every text. All of them are seeds: those that an edited copy keeps are often the most
-frequent ones, since other copies hold them too. A text that holds two seeds of an item (or the only
-one of a short item) is aligned with it word by word, so edited, shortened or extended copies score by
-how much of the item they keep.
+are looked up in every text. An item's seeds are those that are rare among the items: a stock phrase of many
+items says little about which of them a text holds. How many texts hold a gram plays no part, since copies of
+the item make its own grams frequent there. A text that holds two seeds of an item (or the only one of a
+short item) is aligned with it word by word, so edited, shortened or extended copies score by how much of the item they keep.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import words
@@ -24,6 +24,8 @@ GRAM_WORDS = 3
 MATCH = 2
 #: A leak keeps at least this share of the points of a full copy.
 MIN_SCORE = 0.5
+#: A gram of more items than this is no seed, unless it is in the rarer half of an item's grams.
+RARE_ITEMS = 10
 #: The filter that texts are scanned with has 2 ** FILTER_BITS places (4 MB), whatever the size of the benchmark.
 FILTER_BITS = 22
 
@@ -104,6 +106,24 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "item_id", "score", "start", "end"])
 
 
+def seeds_of(grams: DataFrame) -> DataFrame:
+    """The rare ones among the distinct ``grams (item_id, gram)``, with the number of the item's seeds in ``seeds``."""
+    held = grams.join(grams.groupBy("gram").agg(F.count("*").alias("_items")), "gram")
+    item = Window.partitionBy("item_id")
+    ranked = held.withColumns({"_rank": F.row_number().over(item.orderBy("_items", "gram")), "_grams": F.count("*").over(item)})
+    rare = ranked.where((F.col("_items") <= RARE_ITEMS) | (2 * F.col("_rank") <= F.col("_grams") + 1))
+    return rare.select("item_id", "gram", F.count("*").over(item).alias("seeds"))
+
+
+def candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs ``(doc_id, item_id)`` that share enough seeds to be aligned."""
+    grams = stored(map_batches(items, _item_grams, "item_id long, gram long").distinct(), "item-grams")
+    seeds = stored(seeds_of(grams), "seeds")
+    hits = stored(gram_hits(docs, seeds), "gram-hits")
+    return stored(hits.join(seeds, "gram").groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.first("seeds").alias("seeds"))
+                  .where("n >= least(2, seeds)").select("doc_id", "item_id"), "candidates")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per text of ``docs (doc_id, text)`` and item of ``benchmark (item_id, text)`` that it holds.
 
@@ -113,11 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    grams = stored(map_batches(items, _item_grams, "item_id long, gram long").distinct(), "item-grams")
-    hits = stored(gram_hits(docs, grams), "gram-hits")
-    seeds = grams.join(grams.groupBy("item_id").agg(F.count("*").alias("grams")), "item_id")
-    pairs = stored(hits.join(seeds, "gram").groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.first("grams").alias("grams"))
-                   .where("n >= least(2, grams)").select("doc_id", "item_id"), "candidates")
+    pairs = candidates(docs, items)
     texts = split_by_ids(docs, pairs)[0].join(pairs, "doc_id").join(items.withColumnRenamed("text", "item_text"), "item_id")
     return map_batches(texts.select("doc_id", "text", "item_id", "item_text"), _align_pairs,
                        "doc_id long, item_id long, score double, start long, end long").where(F.col("score") >= MIN_SCORE)

@@ -250,3 +250,22 @@ def test_texts_without_frequent_words_are_encoded(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = bpe.decode_documents(bpe.encode_documents(documents(spark, texts), file), file)
     assert sorted((r.doc_id, r.decoded) for r in encoded.collect()) == [(k, t or "") for k, t in enumerate(texts)]
+
+
+def test_a_stock_phrase_of_many_items_makes_no_candidates(spark):
+    phrase = "choose the best answer to the question below"
+    items = spark.createDataFrame([(k, " ".join([phrase, *prose(k + 500, 14)])) for k in range(60)], "item_id long, text string")
+    texts = [" ".join([*prose(k + 900, 40), phrase, *prose(k, 40)]) for k in range(200)]
+    edited = items.where("item_id = 7").first().text.split()
+    edited[10] = edited[15] = edited[20] = "changed"
+    texts[11] += " " + " ".join(edited)
+    pairs = decontamination.candidates(documents(spark, texts).select("doc_id", "text"), items).collect()
+    assert (11, 7) in {tuple(p) for p in pairs} and len(pairs) < 20
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), items).collect()] == [(11, 7)]
+
+
+def test_items_that_share_most_words_are_still_found(spark):
+    frame = prose(1, 16)
+    items = spark.createDataFrame([(k, " ".join([*frame, f"topic{k}", "now"])) for k in range(30)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, ["see " + " ".join([*frame, "topic3", "now"])]), items).collect()
+    assert max((r.score, r.item_id) for r in found) == (1.0, 3)
