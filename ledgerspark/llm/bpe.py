@@ -264,12 +264,15 @@ def decoder(docs: DataFrame, tokenizer_file: str):
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``docs (doc_id, text)`` as ``doc_id, ids``, with the token ids of each whole text."""
+    """``docs (doc_id, text)`` as ``doc_id, ids``, with the token ids of each whole text.
+
+    A null or empty text has no ids, repeated rows give repeated rows, and other columns are ignored.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return map_batches(docs, encoder(docs, tokenizer_file), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded (doc_id, ids)`` with the text of the ids in ``decoded``."""
+    """``encoded (doc_id, ids)`` with the text of the ids in ``decoded``; empty for null or no ids. Repeated rows stay."""
     return map_batches(encoded.select("doc_id", "ids"), decoder(encoded, tokenizer_file),
                        "doc_id long, ids array<int>, decoded string")

@@ -229,5 +229,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose document is the first of its group."""
-    return without_ids(docs, stored(near_duplicate_groups(docs).where("not kept").select("doc_id"), "duplicates"))
+    """The rows of ``docs``, with all their columns, whose document is the first of its group.
+
+    Rows that agree in ``doc_id`` and ``text`` count once. Rows without an id stay, each text once.
+    """
+    firsts = without_ids(docs, stored(near_duplicate_groups(docs).where("doc_id is not null and not kept").select("doc_id").distinct(), "duplicates"))
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    # Only the few texts that may have a repeated id are moved.
+    possible, others = split_by_ids(firsts, repeated)
+    return others.union(possible.dropDuplicates(["doc_id", "text"]))

@@ -78,8 +78,10 @@ def mask_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     keeps = stored(spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.when(F.expr("start >= from"), F.struct("from", "start")))).alias("_keeps"),
         F.max("end").alias("_rest")), "secret-spans")
-    kept = F.transform("_keeps", lambda k: F.substring(F.col("text"), k["from"] + 1, k["start"] - k["from"]))
-    masked = F.concat(F.array_join(kept, MASK), F.lit(MASK), F.expr("substring(text, _rest + 1)"))
     possible, others = split_by_ids(docs, keeps)
-    text = F.when(F.col("_rest").isNull(), F.col("text")).otherwise(masked)
-    return others.union(possible.join(keeps, "doc_id", "left").withColumn("text", text).select(docs.columns))
+    # Columns are named by their table: the documents may have columns of the same names.
+    text, rest = F.col("d.text"), F.col("s._rest")
+    kept = F.transform("s._keeps", lambda k: F.substring(text, k["from"] + 1, k["start"] - k["from"]))
+    masked = F.concat(F.array_join(kept, MASK), F.lit(MASK), F.substr(text, rest + 1))
+    columns = [F.when(rest.isNull(), text).otherwise(masked).alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
+    return others.union(possible.alias("d").join(keeps.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left").select(columns))

@@ -34,13 +34,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``docs (doc_id, source, ...)`` with ``shard`` and its place there in ``slot``; both count from 0.
 
     Shard sizes differ by at most one row, and the rows of a source in a shard by about one from its
-    share. All columns are kept; pass only those needed, since rows are shuffled. Null sources are a
-    source of their own. Rows that agree in doc_id and source are in a fixed order only if they are
+    share. All columns are kept, but for earlier ones of these two names; pass only those needed, since rows are
+    shuffled. Null sources are a source of their own. Rows that agree in doc_id and source are in a fixed order only if they are
     equal in all columns.
     """
     total = docs.count()
     buckets = total // BUCKET_ROWS + 1
-    rows = docs.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    kept = [c for c in docs.columns if c not in ("shard", "slot", "doc_id")]
+    rows = docs.select("doc_id", F.struct(*kept).alias("_row"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"))
     sizes = rows.groupBy("_source").agg(F.count("*").alias("_rows"))
     shuffled = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
     rows = ranked(rows, shuffled, ["doc_id"], ["_source"], buckets, "_rank").join(sizes, "_source")
@@ -49,7 +50,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     shard = F.expr(f"(_at * {shards}L) div {max(total, 1)}L")
     first = F.expr(f"(shard * {max(total, 1)}L + {shards - 1}L) div {shards}L")
     return (rows.withColumn("shard", shard).withColumn("slot", F.col("_at") - first)
-            .withColumn("shard", F.col("shard").cast("int")).drop("_source", "_share", "_at"))
+            .select(*[F.col("doc_id") if c == "doc_id" else F.col("_row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")],
+                    F.col("shard").cast("int"), "slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:

@@ -269,3 +269,37 @@ def test_items_that_share_most_words_are_still_found(spark):
     items = spark.createDataFrame([(k, " ".join([*frame, f"topic{k}", "now"])) for k in range(30)], "item_id long, text string")
     found = decontamination.find_leaks(documents(spark, ["see " + " ".join([*frame, "topic3", "now"])]), items).collect()
     assert max((r.score, r.item_id) for r in found) == (1.0, 3)
+
+
+def test_repeated_rows_are_near_duplicates_and_rows_without_id_stay(spark):
+    a, b = " ".join(prose(1, 60)), " ".join(prose(2, 60))
+    rows = [(1, a), (1, a), (2, b), (3, a + " more"), (None, b), (None, b), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (2, b), (None, b), (None, None)]))
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    # The password is made up for the test.
+    rows = documents(spark, ["say password=hunter2222 twice", None, "plain"], _rest="r", _keeps="k", _rows="w", _rank="n", shard="s", _bucket="b")
+    masked = secrets.mask_secrets(rows, F.col("source"), F.col("lang")).orderBy("doc_id").collect()
+    assert "hunter" not in masked[0].text and [r.text for r in masked[1:]] == [None, "plain"]
+    assert {(r["_rest"], r["_keeps"], r["_bucket"]) for r in masked} == {("r", "k", "b")}
+    placed = sharding.assign_shards(rows, 2).collect()
+    assert {(r["_rows"], r["_rank"]) for r in placed} == {("w", "n")} and sorted((r.shard, r.slot) for r in placed) == [(0, 0), (0, 1), (1, 0)]
+
+
+def test_the_whole_pipeline_runs_on_small_and_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    item = " ".join(prose(5, 30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    good = " ".join(prose(6, 90))
+    texts = [good, good + " end", " ".join([*prose(7, 60), item]), "short", None, " ".join(prose(8, 80)) + " password=hunter2222"]
+    for name, some in (("full", texts), ("empty", [])):
+        (tmp_path / name).mkdir()
+        docs = documents(spark, some).withColumn("n_chars", F.length("text"))
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.read.parquet(str(tmp_path / "benchmark.parquet")).write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    found = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path / "full")).collect()}
+    assert set(found) == {0, 5} and found[0] == good and "hunter" not in found[5]
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
