@@ -28,7 +28,7 @@ from .ledger import prune_stored_dates
 APPENDED_COLUMNS = ["user_id", "date", "amount", "transaction_type", "category", "merchant", "original_message"]
 #: An appended run as stored; ``run`` names the run that a row of a merged one came with.
 RUN_SCHEMA = """id bigint, user_id string, date timestamp, amount decimal(18,2), transaction_type string, category string, merchant string,
-                original_message string, upload_id bigint, delivery_id bigint, created_at timestamp, run string, month string, ingest string"""
+                original_message string, upload_id bigint, delivery_id bigint, arrived_at timestamp, created_at timestamp, run string, month string, ingest string"""
 KEY = ["user_id", "original_message", "_second", "_cents"]
 #: So many runs are merged into one; so many of these again, and so on.
 MERGED_RUNS = 20
@@ -64,10 +64,14 @@ class LedgerStore:
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
 
+    def _log(self, folders: list[str]) -> list:
+        """Which folder (``part``) is replaced ``by`` which."""
+        return self.spark.read.schema("part string, by string").parquet(f"{self.root}/replaced").collect() if "replaced" in folders else []
+
     def _live(self) -> list[str]:
         """The folders that make up the ledger now, and ``BASE`` as long as the existing table belongs to it."""
         folders = folders_in(self.spark, self.root)
-        log = self.spark.read.schema("part string, by string").parquet(f"{self.root}/replaced").collect() if "replaced" in folders else []
+        log = self._log(folders)
         replaced, done = {row["part"] for row in log}, {row["by"] for row in log}
         runs = [f for f in folders if f.startswith("ingest=") and not f.startswith("ingest=merged-")]
         parts = [BASE, *runs, *sorted(done)]
@@ -99,7 +103,19 @@ class LedgerStore:
         """The rows appended by the runs whose id starts with ``run``, as they were appended."""
         return self._runs([f for f in folders_in(self.spark, self.root) if f.startswith(f"ingest={run}") and not f.startswith("ingest=merged-")])
 
-    def _ledger(self, parts: list[str]) -> DataFrame | None:
+    def origins(self) -> tuple[str, list[str]]:
+        """What the ledger consists of: the latest snapshot (or ``BASE``), and each run appended since, also if it was merged."""
+        merged = defaultdict(list)
+        for row in self._log(folders_in(self.spark, self.root)):
+            merged[row["by"]].append(row["part"])
+        live = self._live()
+        runs = [p for p in live if p.startswith("ingest=")]
+        while any(p in merged for p in runs):
+            runs = [q for p in runs for q in merged.get(p, [p])]
+        return next((p for p in live if p.startswith("snapshot=")), BASE), runs
+
+    def rows_of(self, parts: list[str]) -> DataFrame | None:
+        """The rows in some of the ledger's folders (see ``origins``), in the columns of ``ledger``."""
         table, runs = self._table(parts), self._runs(parts)
         if runs is None:
             return table
@@ -113,7 +129,7 @@ class LedgerStore:
         """The whole ledger as of now, for the reports, in the columns of the existing table.
 
         Where there is a snapshot, ``month`` says which files a row lies in; ``run`` names the run that appended it."""
-        return self._ledger(self._live())
+        return self.rows_of(self._live())
 
     def stored_keys(self, months: dict[str, tuple] | None = None, exclude_run: str | None = None) -> DataFrame | None:
         """Match keys of every stored row with a message, limited to ``months`` (see ``batch_months``) when given.
@@ -173,7 +189,7 @@ class LedgerStore:
 
         Rows keep all their columns as stored. What is appended meanwhile stays part of the ledger."""
         live = self._live()
-        rows = change(self._ledger(live)).withColumn("month", stored_month())
+        rows = change(self.rows_of(live)).withColumn("month", stored_month())
         if "run" not in rows.columns:
             rows = rows.withColumn("run", F.lit(None).cast("string"))
         snapshot = f"snapshot={uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ from ..functions.timestamps import ledger_date
 from ..operators import budgets as B
 from ..operators import maintenance as T
 from ..operators import messages as M
+from ..operators import reparse as R
 from ..session import fresh_folder, ledger_folder, prepare
 from ..sources.payloads import normalize_payloads as decode_payloads
 from ..sources.tables import load, spread
@@ -139,6 +140,21 @@ def dedupe_ledger(spark, tables_dir):
     return removed
 
 
+def reparse_ledger(spark, tables_dir):
+    """Parses every stored transaction's message again and corrects the ledger; returns each row's outcome.
+
+    A second run changes nothing, unless the text rules have changed since."""
+    parsed = []
+
+    def correct(ledger: DataFrame) -> DataFrame:
+        parsed.append(T.write_snapshot(R.parse_again(spread(ledger)), fresh_folder(spark, "reparsed")))
+        return R.corrected_ledger(R.with_outcome(parsed[0]))
+
+    ledger_store(spark, tables_dir).rewrite(correct)
+    outcomes = R.with_outcome(parsed[0])
+    return outcomes.select("stored.id", "stored.user_id", "outcome", "date", "amount", "transaction_type", "category", "merchant", "changed_fields")
+
+
 def normalize_payloads(spark, tables_dir):
     deliveries = load(prepare_payloads(spark), tables_dir, "webhook_deliveries")
     return decode_payloads(deliveries).drop("arrived_at")

@@ -7,7 +7,7 @@ report branches from it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomalies as N
@@ -16,6 +16,7 @@ from ..operators import exports as X
 from ..operators import ledger as L
 from ..operators import series as S
 from ..operators import totals as T
+from ..operators.dashboard import dashboard_figures
 from ..session import fresh_folder
 from .stored import stored_budgets, stored_ledger
 
@@ -252,19 +253,4 @@ def export_snapshot_json(spark, tables_dir):
 def dashboard_report(spark, tables_dir):
     """All dashboard figures per user in one row; the cleaned ledger is persisted once and every figure branches from it."""
     ledger, expenses, daily, health = _health_parts(spark, tables_dir)
-    users = ledger.select("user_id").distinct()
-    kpis = T.ledger_kpis(ledger)
-    avg = S.average_daily_spend(daily, users)
-    fc = S.forecast_spend(daily).groupBy("user_id").agg(F.sum("predicted_amount").alias("forecast_7d"))
-    anomalies = N.anomaly_counts(expenses).select("user_id", F.col("total").alias("anomalies"))
-    cats = T.category_totals(ledger)
-    top = (cats.withColumn("_rk", F.row_number().over(
-        Window.partitionBy("user_id").orderBy(F.col("amount").desc(), F.col("category").asc())))
-           .filter(F.col("_rk") == 1).select("user_id", F.col("category").alias("top_category")))
-    out = kpis
-    for figures in (health.select("user_id", "score", "label"), avg, fc, anomalies, top):
-        out = S.join_users(out, figures, "left")
-    return out.select("user_id", "expenses", "income", "net", "mean_amount", "score", "label",
-                      F.coalesce("avg_daily", F.lit(0.0)).alias("avg_daily"),
-                      F.coalesce("forecast_7d", F.lit(0.0)).alias("forecast_7d"),
-                      F.coalesce("anomalies", F.lit(0)).cast("bigint").alias("anomalies"), "top_category")
+    return dashboard_figures(ledger, expenses, daily, health)

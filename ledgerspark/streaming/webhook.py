@@ -11,6 +11,8 @@ stored ledger rather than against stream state, so it holds whatever the latenes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ def start_receipts(spark: SparkSession, landing: str, output: str, checkpoint: s
     return writer.start()
 
 
-def _book_batch(store: TM.LedgerStore):
+def _book_batch(store: TM.LedgerStore, booked: Callable[[str], None] | None):
     def book(batch: DataFrame, batch_id: int) -> None:
         run_id = f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         store.merge_runs(except_run=run_id)
@@ -78,24 +80,26 @@ def _book_batch(store: TM.LedgerStore):
             first = Window.partitionBy(*TM.KEY).orderBy("arrived_at", "delivery_id")
             once = keyed.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
             fresh = TM.new_transactions(once.drop("_second", "_cents"), store, exclude_run=run_id)
-            store.append(fresh, run_id=run_id, keep=["delivery_id"])
+            store.append(fresh, run_id=run_id, keep=["delivery_id", "arrived_at"])
         finally:
             records.unpersist()
+        if booked is not None:
+            booked(run_id)
     return book
 
 
 def start_ingest(spark: SparkSession, landing: str, store: TM.LedgerStore, checkpoint: str,
-                 files_per_batch: int | None = None, available_now: bool = True):
-    """Books each micro-batch's new transactions into ``store``.
+                 files_per_batch: int | None = None, available_now: bool = True, booked: Callable[[str], None] | None = None):
+    """Books each micro-batch's new transactions into ``store``, then calls ``booked`` with the id of the run.
 
     Within a batch a key is kept once (its earliest delivery); across batches the store itself
     holds every key already appended. A batch is written as run ``stream-<query id>-<batch id>``; the query
     id lies in the checkpoint. A batch that is replayed after a failure is compared with the store as it was
     before that batch and rewrites the same run, so a restart repeats nothing, and streams with checkpoints
-    of their own share a store. Runs are merged as they add up.
+    of their own share a store. Runs are merged as they add up. ``booked`` is called again for a replayed batch.
     """
     writer = (read_deliveries(spark, landing, files_per_batch).writeStream
-              .foreachBatch(_book_batch(store)).option("checkpointLocation", checkpoint))
+              .foreachBatch(_book_batch(store, booked)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
