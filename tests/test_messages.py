@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.functions import rules
 from ledgerspark.operators import messages as M
 
 MESSAGE_SCHEMA = ("user_id string, backup_file string, kind string, date string, readable_date string, "
@@ -115,3 +116,10 @@ def test_parse_plan_evaluates_rules_once_and_in_the_jvm(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # The record filter stays above the projection that computes the rules.
     assert "Filter" in plan and plan.index("Filter") < plan.index("Generate")
+
+
+def test_no_text_is_searched_twice_for_the_same_wording(spark):
+    messages = spark.range(1).selectExpr("cast(id as string) body", "'' sender", "current_timestamp() ts")
+    plan = M.classify_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    for pattern in (rules.AMOUNT_LOWER_MARKER, rules.EXPENSE_MERCHANT_PATTERNS[1], rules.FALLBACK_AMOUNT):
+        assert plan.count(pattern) == 1
