@@ -67,4 +67,4 @@ def test_summary_keeps_the_user_without_a_name(spark):
 def test_terms_of_a_single_text_are_in_the_vocabulary(spark):
     train = spark.createDataFrame([("paid cafe", "Food"), ("paid metro", "Travel")], "text string, category string")
     model = category_pipeline(max_iter=2).fit(train)
-    assert {"cafe", "metro", "paid metro"} <= set(model.stages[4].vocabulary)
+    assert all(model.stages[5].docFreq[model.stages[4].indexOf(term)] >= 1 for term in ("cafe", "metro", "paid metro"))
