@@ -5,7 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import folders
+from ledgerspark.operators import exports, folders
+
+# Made-up messages with what files must keep: quotes, line breaks, outer spaces, and owners that are no plain folder names.
+ROWS = [(1, "u/1=%", "2025-01-02 10:00:00", 5.5, '  two  spaces, "q"  '), (2, "u/1=%", "2025-01-03 10:00:00", 7.0, "a\nb"),
+        (3, "u/1=%", "2025-01-03 10:00:00", 1e9, ""), (4, None, "2025-01-01 00:00:00", 1.005, "₹ é"), (5, "", "2024-12-31 00:00:00", 2.0, None),
+        (6, "u2", "2025-01-01 00:00:00", 0.0, "x")]
+
 
 def contents(root) -> dict[str, list[str]]:
     """The texts of the visible files in each folder."""
@@ -15,6 +21,28 @@ def contents(root) -> dict[str, list[str]]:
     return found
 
 
+@pytest.fixture
+def ledger(spark):
+    rows = spark.createDataFrame(ROWS, "id bigint, user_id string, date string, amount double, original_message string")
+    rows = rows.withColumns({"date": F.to_timestamp("date"), "transaction_type": F.lit("Expense"), "category": F.lit("Food"),
+                             "merchant": F.lit(None).cast("string")})
+    return exports.export_rows(rows)
+
+
+def both(monkeypatch, tmp_path, write, rows):
+    """What ``write`` makes by itself and through Spark's own writer."""
+    write(rows, str(tmp_path / "direct"))
+    monkeypatch.setattr(exports, "local_path", lambda df, path: None)
+    write(rows, str(tmp_path / "spark"))
+    assert not list((tmp_path / "direct").rglob(".*"))
+    return contents(tmp_path / "direct"), contents(tmp_path / "spark")
+
+
+def test_ledger_csv_has_the_same_files_as_sparks_writer(ledger, monkeypatch, tmp_path):
+    direct, by_spark = both(monkeypatch, tmp_path, exports.write_ledger_csv, ledger)
+    assert direct == by_spark and len(direct) == 3
+
+
 def test_lines_keep_their_order_and_a_used_folder_is_refused(spark, tmp_path):
     lines = spark.range(25000).select((F.col("id") % 2).alias("upload_id"), "id").repartition("upload_id")
     root = folders.local_path(lines, f"file://{tmp_path}/lines")
