@@ -43,6 +43,12 @@ def test_ledger_csv_has_the_same_files_as_sparks_writer(ledger, monkeypatch, tmp
     assert direct == by_spark and len(direct) == 3
 
 
+def test_summary_csv_has_the_same_files_as_sparks_writer(ledger, monkeypatch, tmp_path):
+    summary = ledger.select("user_id", F.lit("Total income").alias("metric"), F.col("amount").alias("value")).filter("id != 3 AND id != 2")
+    direct, by_spark = both(monkeypatch, tmp_path, exports.write_summary_csv, summary)
+    assert direct == by_spark and len(direct) == 3
+
+
 def test_lines_keep_their_order_and_a_used_folder_is_refused(spark, tmp_path):
     lines = spark.range(25000).select((F.col("id") % 2).alias("upload_id"), "id").repartition("upload_id")
     root = folders.local_path(lines, f"file://{tmp_path}/lines")
