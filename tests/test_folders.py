@@ -49,6 +49,16 @@ def test_summary_csv_has_the_same_files_as_sparks_writer(ledger, monkeypatch, tm
     assert direct == by_spark and len(direct) == 3
 
 
+def test_snapshot_json_has_the_same_files_as_sparks_writer(ledger, monkeypatch, tmp_path):
+    day = F.to_date("date")
+    snap = ledger.filter("id IN (1, 4, 6)").select(
+        "user_id", F.col("id").alias("transactions"), day.alias("date_from"), F.lit(None).cast("date").alias("date_to"), F.col("amount").alias("total_expenses"),
+        F.lit(0.0).alias("total_income"), F.lit(0.1).alias("net"), F.lit(7).alias("health_score"), F.lit("Good").alias("health_label"),
+        F.array(F.lit("Food")).alias("categories"))
+    direct, by_spark = both(monkeypatch, tmp_path, exports.write_snapshot_json, snap)
+    assert direct == by_spark and len(direct) == 3
+
+
 def test_lines_keep_their_order_and_a_used_folder_is_refused(spark, tmp_path):
     lines = spark.range(25000).select((F.col("id") % 2).alias("upload_id"), "id").repartition("upload_id")
     root = folders.local_path(lines, f"file://{tmp_path}/lines")
