@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.functions import rules
+from ledgerspark.functions import extraction, rules
 from ledgerspark.operators import messages as M
+from ledgerspark.session import prepare
 
 MESSAGE_SCHEMA = ("user_id string, backup_file string, kind string, date string, readable_date string, "
                   "sender string, contact_name string, body string, type string")
@@ -123,3 +124,20 @@ def test_no_text_is_searched_twice_for_the_same_wording(spark):
     plan = M.classify_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
     for pattern in (rules.AMOUNT_LOWER_MARKER, rules.EXPENSE_MERCHANT_PATTERNS[1], rules.FALLBACK_AMOUNT):
         assert plan.count(pattern) == 1
+
+
+def test_keywords_are_found_as_whole_words_only(spark):
+    text = spark.createDataFrame([("amazon_in vi video, amazon;é ékfc kfc9 zee5 3vi mr",)], "text string")
+    assert text.select(F.regexp_extract_all("text", F.lit(extraction.KEYWORDS), 0)).first()[0] == ["vi", "amazon", "zee5", "mr"]
+
+
+@pytest.mark.parametrize("text, expense, income", [
+    ("debited", True, False), ("rs 5 debited. credited", False, True), ("spent\u00a0refund", True, True),
+    ("undebited paid_ (credit)", False, False), ("épaid paid", True, False)])
+def test_direction_words_stand_between_spaces(spark, text, expense, income):
+    row = spark.createDataFrame([(text,)], "text string").select(extraction.has_expense_word(F.col("text")), extraction.has_income_word(F.col("text")))
+    assert tuple(row.first()) == (expense, income)
+
+
+def test_no_method_of_generated_code_is_too_long_to_be_compiled(spark):
+    assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
