@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import exports, folders
+from ledgerspark.session import prepare
 
 # Made-up messages with what files must keep: quotes, line breaks, outer spaces, and owners that are no plain folder names.
 ROWS = [(1, "u/1=%", "2025-01-02 10:00:00", 5.5, '  two  spaces, "q"  '), (2, "u/1=%", "2025-01-03 10:00:00", 7.0, "a\nb"),
@@ -67,3 +68,9 @@ def test_lines_keep_their_order_and_a_used_folder_is_refused(spark, tmp_path):
         assert contents(root)[f"upload_id={upload}"] == ["\n".join(["first", *map(str, range(upload, 25000, 2))]) + "\n"]
     with pytest.raises(FileExistsError):
         folders.write_lines(lines, root, ["upload_id"], F.col("id").cast("string"))
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    for i in range(400):
+        (tmp_path / f"{i}.txt").write_text("x\n")
+    assert prepare(spark).read.text(str(tmp_path)).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
