@@ -68,9 +68,8 @@ def _book_batch(store: TM.LedgerStore, booked: Callable[[str], None] | None):
     def book(batch: DataFrame, batch_id: int) -> None:
         run_id = f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         store.merge_runs(except_run=run_id)
-        parsed = parse_deliveries(batch).filter(F.col("body").isNotNull() & (F.col("body") != ""))
-        records = (M.records_only(parsed)
-                   .filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
+        # A delivery without a body gives no record.
+        records = (M.records_only(parse_deliveries(batch), dated=True)
                    .select("user_id", F.col("text").alias("original_message"), "date", "amount",
                            "transaction_type", "category", "merchant", "arrived_at", "delivery_id"))
         # The rules run once per delivery; the de-duplication, the day range and the append reuse the result.

@@ -141,3 +141,13 @@ def test_direction_words_stand_between_spaces(spark, text, expense, income):
 
 def test_no_method_of_generated_code_is_too_long_to_be_compiled(spark):
     assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_records_to_book_are_chosen_after_the_rules_have_run(spark):
+    # Made-up messages: one with a time, one without, one that is no transaction and one without a text.
+    rows = [("Rs 5 paid at Swiggy", MSG_TIME), ("Rs 6 paid at Swiggy", None), ("Hello", MSG_TIME), (None, MSG_TIME)]
+    messages = spark.createDataFrame(rows, "body string, ts timestamp").withColumn("sender", F.lit("BANK"))
+    records = M.records_only(M.classify_messages(messages), dated=True)
+    assert [r["text"] for r in records.collect()] == ["Rs 5 paid at Swiggy"]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" +-:").startswith("Filter") for line in plan.splitlines()) == 1
