@@ -68,3 +68,12 @@ def test_terms_of_a_single_text_are_in_the_vocabulary(spark):
     train = spark.createDataFrame([("paid cafe", "Food"), ("paid metro", "Travel")], "text string, category string")
     model = category_pipeline(max_iter=2).fit(train)
     assert all(model.stages[5].docFreq[model.stages[4].indexOf(term)] >= 1 for term in ("cafe", "metro", "paid metro"))
+
+
+def test_the_weights_of_the_category_model_do_not_grow_with_the_terms(spark):
+    # Made-up texts: the second set has a hundred times the terms of the first.
+    sizes = []
+    for n in (2, 200):
+        train = spark.createDataFrame([(f"paid shop{i} ref{i}", "Food" if i % 2 else "Travel") for i in range(n)], "text string, category string")
+        sizes.append(category_pipeline(max_iter=1).fit(train).stages[7].numFeatures)
+    assert sizes[0] == sizes[1]
